@@ -145,12 +145,12 @@ def artist_chart_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_counting_upsert(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     t = raw(spark, folder)
-    return songs.song_counting_upsert(snapshots(t), day or default_day(t.chart_payloads))
+    return songs.song_counting_upsert(snapshots(t), day or default_day(t.chart_payloads, t.charts))
 
 
 def absent_song_flags(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     t = raw(spark, folder)
-    return songs.absent_song_flags(snapshots(t), day or default_day(t.chart_payloads))
+    return songs.absent_song_flags(snapshots(t), day or default_day(t.chart_payloads, t.charts))
 
 
 def chart_exit_restamp(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,12 +171,12 @@ def artist_rows_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_albums(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     t = raw(spark, folder)
-    return dims.new_albums(snapshots(t), day or default_day(t.chart_payloads))
+    return dims.new_albums(snapshots(t), day or default_day(t.chart_payloads, t.charts))
 
 
 def new_artists(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     t = raw(spark, folder)
-    return dims.new_artists(snapshots(t), day or default_day(t.chart_payloads))
+    return dims.new_artists(snapshots(t), day or default_day(t.chart_payloads, t.charts))
 
 
 def _dimension_version(spark: SparkSession, name: str, rows: DataFrame, schema, target: str | None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmart.operators.facts import play_facts, snapshot_row_bound, song_lookup
-from chartmart.operators.runs import run_snapshots
+from chartmart.operators.runs import run_selection, run_snapshots
 from chartmart.plans.mart import LoadInputs
 from chartmart.sources.tables import RawTables, load_raw_tables
 
@@ -36,11 +36,17 @@ def run_dates(payloads: DataFrame) -> list[dt.date]:
     return sorted(r["run_date"] for r in payloads.select("run_date").distinct().collect())
 
 
-def default_day(payloads: DataFrame) -> dt.date:
-    """The day a single-date job runs for when none is given: the latest landed run date."""
-    dates = run_dates(payloads)
+def chart_run_dates(payloads: DataFrame, charts: DataFrame) -> list[dt.date]:
+    """Dates on which at least one chart has an accepted payload, ascending."""
+    runs = run_selection(payloads, charts).where(F.col("payload_id").isNotNull())
+    return sorted(r["run_date"] for r in runs.select("run_date").distinct().collect())
+
+
+def default_day(payloads: DataFrame, charts: DataFrame) -> dt.date:
+    """The day a single-date job runs for when none is given: the latest date with a run."""
+    dates = chart_run_dates(payloads, charts)
     if not dates:
-        raise ValueError("no chart payloads have landed")
+        raise ValueError("no chart payload has been accepted")
     return dates[-1]
 
 

@@ -28,21 +28,23 @@ class Commit:
     partitions: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     loaded_dates: list[str] = field(default_factory=list)
     note: str = ""
+    marks: list[str] = field(default_factory=list)
 
     def to_json(self) -> str:
         return json.dumps({"version": self.version, "tables": self.tables, "partitions": self.partitions,
-                           "loaded_dates": sorted(self.loaded_dates), "note": self.note}, sort_keys=True)
+                           "loaded_dates": sorted(self.loaded_dates), "note": self.note,
+                           "marks": sorted(self.marks)}, sort_keys=True)
 
     @staticmethod
     def from_json(text: str) -> "Commit":
         d = json.loads(text)
         return Commit(d["version"], d.get("tables", {}), d.get("partitions", {}),
-                      d.get("loaded_dates", []), d.get("note", ""))
+                      d.get("loaded_dates", []), d.get("note", ""), d.get("marks", []))
 
     def derive(self) -> "Commit":
         return Commit(self.version + 1, {k: list(v) for k, v in self.tables.items()},
                       {k: {p: list(f) for p, f in v.items()} for k, v in self.partitions.items()},
-                      list(self.loaded_dates))
+                      list(self.loaded_dates), marks=list(self.marks))
 
 
 class TableStore:
