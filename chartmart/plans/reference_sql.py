@@ -23,6 +23,10 @@ def compose(name: str) -> str:
     return f"WITH {_text(COMMON)}{joiner}{body}"
 
 
+def plain(name: str) -> str:
+    return _text(name)
+
+
 def wrap(inner: str, select: str) -> str:
     return f"SELECT {select} FROM ({inner}) AS t"
 
@@ -37,6 +41,15 @@ def reference_queries() -> dict[str, str]:
         "history_replay": chart_songs,
         "daily_chart_load": chart_songs,
         "daily_load_backfill": chart_songs,
+        "incremental_chart_load": chart_songs,
+        "incremental_play_facts": facts,
+        "streaming_payload_quarantine": compose("payload_rejects"),
+        "play_dedup": plain("distinct_plays"),
+        "streaming_play_dedup": plain("distinct_plays"),
+        "streaming_hourly_play_counts": plain("hourly_counts"),
+        "late_play_report": plain("late_plays"),
+        "listener_activity_summary": plain("listener_activity"),
+        "hour_dimension_load": plain("hour_dimension"),
         "chart_exit_restamp": wrap(chart_songs, "chart_id, song_id, left_charts"),
         "chart_exit_first_absence": wrap(chart_songs, "chart_id, song_id, left_charts_first_absence AS left_charts"),
         "song_counting_upsert": wrap(chart_songs, "chart_id, song_id, song_name, artist_id, album_id, "
