@@ -50,6 +50,12 @@ def hour_key_parts(date_id: Column) -> list[Column]:
     ]
 
 
+def hour_key_date(date_id: Column) -> Column:
+    """The calendar date of an hour key."""
+    return F.make_date((date_id / 1000000).cast("int"), ((date_id / 10000).cast("bigint") % 100).cast("int"),
+                       ((date_id / 100).cast("bigint") % 100).cast("int"))
+
+
 def time_parts(ts: Column) -> list[Column]:
     return [
         F.year(ts).alias("year"),

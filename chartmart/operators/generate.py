@@ -74,6 +74,7 @@ def synthetic_plays(spark: SparkSession, listeners: DataFrame, snapshots: DataFr
     if user_count == 0:
         raise ValueError("cannot generate plays: the listener table is empty")
     songs, song_totals = dense_index(snapshots, "song_id", group=["run_date"])
+    # Days are numbered by one window over the per-day totals: one row per run date.
     day_order = Window.orderBy("run_date")
     days = song_totals.select("run_date", "choices", (F.row_number().over(day_order) - 1).alias("day_no"))
     day_count = days.count()

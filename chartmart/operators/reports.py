@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chartmart.functions.dates import hour_key_date
 from chartmart.functions.text import normalize_gender
+from chartmart.operators.joins import bounded_broadcast
 
 TOP_N = 10
 # Relative standard deviation asked of the HyperLogLog++ listener estimate.
@@ -54,6 +56,7 @@ def album_play_totals(facts: DataFrame, albums: DataFrame) -> DataFrame:
 def hourly_play_profile(facts: DataFrame) -> DataFrame:
     per_hour = facts.groupBy((F.col("played_at_id") % 100).cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("plays"))
+    # The share's denominator is a window over the aggregated rows: at most 24, one per hour.
     total = F.sum("plays").over(Window.partitionBy())
     return per_hour.select("hour", "plays", (F.col("plays") / total).cast("double").alias("share"))
 
@@ -84,6 +87,7 @@ def gender_play_share(facts: DataFrame, listeners: DataFrame) -> DataFrame:
     grouped = joined.groupBy(gender.alias("gender")).agg(
         F.sum("plays").cast("bigint").alias("plays"),
         F.count("user_id").alias("listeners"))
+    # The share's denominator is a window over the aggregated rows: one per gender class.
     total = F.sum("plays").over(Window.partitionBy())
     return grouped.select("gender", "plays", "listeners", (F.col("plays") / total).cast("double").alias("share"))
 
@@ -111,3 +115,29 @@ def approx_top_songs_per_day(plays: DataFrame, top_n: int = TOP_N) -> DataFrame:
     order = Window.partitionBy("run_date").orderBy(F.col("plays_estimate").desc(), F.col("song_id"))
     ranked = daily.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= top_n).select("run_date", "rank", "song_id", "plays_estimate")
+
+
+def release_age_years(played_on, released_on):
+    """Whole years from an album's release date to the day it was played; negative when the
+    play came before the release date, null when the release date is unknown."""
+    before_anniversary = (F.month(played_on) * 100 + F.dayofmonth(played_on)) < (
+        F.month(released_on) * 100 + F.dayofmonth(released_on))
+    return (F.year(played_on) - F.year(released_on) - F.when(before_anniversary, 1).otherwise(0)).cast("int")
+
+
+def song_release_age(facts: DataFrame, albums: DataFrame, album_bound: int | None = None) -> DataFrame:
+    """Loaded plays, listeners and albums by the album's age in whole years at play time.
+
+    Play time is the recorded one, so a play from a reset device clock (1970) shows a negative
+    age; albums without a usable release date form the null age.
+
+    The album dimension (bounded by the run snapshot rows) is broadcast within its bound, so the
+    facts are never shuffled for the lookup; the aggregate is keyed by a few dozen ages and
+    combines map-side, and listeners are counted distinct per age as a two-level aggregate.
+    """
+    dim = bounded_broadcast(albums.select("album_id", "album_release_date"), album_bound)
+    dated = facts.join(dim, "album_id", "left")
+    age = release_age_years(hour_key_date(F.col("played_at_id")), F.col("album_release_date"))
+    return dated.groupBy(age.alias("age_years")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"),
+        F.count_distinct("album_id").alias("albums"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chartmart.operators.joins import counted_broadcast
 from chartmart.operators.runs import chart_runs
 from chartmart.schemas import CHART_SONG_COLUMNS
 
@@ -158,3 +159,18 @@ def artist_chart_days(snapshots: DataFrame) -> DataFrame:
     songs = snapshots.groupBy("chart_id", "artist_id").agg(F.count_distinct("song_id").alias("songs"))
     return runs.join(songs, ["chart_id", "artist_id"]).select(
         "chart_id", "artist_id", "runs", "songs", "max_songs_in_run", "first_run", "last_run")
+
+
+def song_market_reach(snapshots: DataFrame, charts: DataFrame) -> DataFrame:
+    """Per run date and song: how many charts and distinct markets carried it, and its best
+    position that day.
+
+    A song appears at most once per chart run, so a (date, song) group holds at most one row per
+    chart, whatever the play volume; the chart registry (one row per chart) is joined by
+    broadcast behind a counted bound.
+    """
+    markets = counted_broadcast(charts.select("chart_id", "market"))
+    rows = snapshots.select("run_date", "chart_id", "song_id", "position").join(markets, "chart_id")
+    return rows.groupBy("run_date", "song_id").agg(
+        F.count(F.lit(1)).alias("charts"), F.count_distinct("market").alias("markets"),
+        F.min("position").alias("best_position"))

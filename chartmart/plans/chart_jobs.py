@@ -143,6 +143,11 @@ def artist_chart_days(spark: SparkSession, folder: str) -> DataFrame:
     return songs.artist_chart_days(snapshots(raw(spark, folder)))
 
 
+def song_market_reach(spark: SparkSession, folder: str) -> DataFrame:
+    t = raw(spark, folder)
+    return songs.song_market_reach(snapshots(t), t.charts)
+
+
 def song_counting_upsert(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     t = raw(spark, folder)
     return songs.song_counting_upsert(snapshots(t), day or default_day(t.chart_payloads, t.charts))

@@ -69,6 +69,12 @@ def album_play_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rp.album_play_totals(facts(t), dims.album_dimension(snapshots(t)))
 
 
+def song_release_age(spark: SparkSession, folder: str) -> DataFrame:
+    t = raw(spark, folder)
+    bound = fx.snapshot_row_bound(t.chart_payloads, t.charts)
+    return rp.song_release_age(facts(t), dims.album_dimension(snapshots(t)), bound)
+
+
 def top_songs_by_plays(spark: SparkSession, folder: str) -> DataFrame:
     return rp.top_songs_by_plays(facts(raw(spark, folder)))
 

@@ -61,6 +61,8 @@ def reference_queries() -> dict[str, str]:
         "chart_movement_summary": compose("chart_movement"),
         "song_daily_plays": wrap(facts, "run_date, song_id, count(*) AS plays, count(DISTINCT user_id) AS listeners")
         + " GROUP BY run_date, song_id",
+        "song_market_reach": compose("song_market_reach"),
+        "song_release_age": compose("song_release_age"),
         "distinct_listeners_per_song": wrap(facts, "song_id, count(DISTINCT user_id) AS listeners, count(*) AS plays")
         + " GROUP BY song_id",
     }

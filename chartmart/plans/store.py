@@ -76,8 +76,15 @@ class TableStore:
         suffix = f"{label}-" if label else ""
         return f"{self.root}/{table}/{suffix}{uuid.uuid4().hex[:16]}"
 
-    def write(self, df: DataFrame, table: str, label: str = "", partition_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, table: str, label: str = "", partition_by: list[str] | None = None,
+              rebalance: bool = False) -> str:
+        """Write ``df`` to a new folder. With ``rebalance``, rows are first shuffled by the
+        partition columns and adaptive execution splits hot values and merges small ones, so a
+        write spanning many partition values makes files of the advisory size instead of one
+        file per task and value."""
         path = self.new_folder(table, label)
+        if rebalance and partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
