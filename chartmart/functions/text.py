@@ -16,3 +16,9 @@ def normalize_gender(raw: Column) -> Column:
     for code, full in GENDER_CODES.items():
         mapped = F.when(cleaned == code, F.lit(full)).otherwise(mapped)
     return F.when(cleaned.isNull() | (cleaned == ""), F.lit("unknown")).otherwise(mapped)
+
+
+def normalize_country(raw: Column) -> Column:
+    """Trimmed, upper-cased two-letter country code; null or empty becomes 'unknown'."""
+    cleaned = F.upper(F.trim(raw))
+    return F.when(cleaned.isNull() | (cleaned == ""), F.lit("unknown")).otherwise(cleaned)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chartmart.functions.dates import hour_key_date
-from chartmart.functions.text import normalize_gender
+from chartmart.functions.text import normalize_country, normalize_gender
 from chartmart.operators.joins import bounded_broadcast
 
 TOP_N = 10
@@ -74,22 +74,34 @@ def approx_distinct_listeners_per_song(facts: DataFrame, rsd: float = LISTENER_E
         F.count(F.lit(1)).alias("plays"))
 
 
-def gender_play_share(facts: DataFrame, listeners: DataFrame) -> DataFrame:
-    """Facts and listeners by normalised listener gender.
+def _listener_attribute_share(facts: DataFrame, listeners: DataFrame, attribute: str, normalize,
+                              name: str) -> DataFrame:
+    """Facts and listeners by a normalised listener attribute, with each class's share of plays.
 
     Facts are first reduced to one row per listener, so the listener join moves one row per
-    user instead of one per play; a heavy listener costs no more than a light one.
+    user instead of one per play; a heavy listener costs no more than a light one. Plays whose
+    listener is unknown or missing from the listener table fall in 'unknown'.
     """
     per_user = facts.groupBy("user_id").agg(F.count(F.lit(1)).alias("plays"))
-    genders = listeners.select("user_id", "gender").dropDuplicates(["user_id"])
-    joined = per_user.join(genders, "user_id", "left")
-    gender = F.when(F.col("user_id").isNull(), F.lit("unknown")).otherwise(normalize_gender(F.col("gender")))
-    grouped = joined.groupBy(gender.alias("gender")).agg(
+    attrs = listeners.select("user_id", attribute).dropDuplicates(["user_id"])
+    joined = per_user.join(attrs, "user_id", "left")
+    value = F.when(F.col("user_id").isNull(), F.lit("unknown")).otherwise(normalize(F.col(attribute)))
+    grouped = joined.groupBy(value.alias(name)).agg(
         F.sum("plays").cast("bigint").alias("plays"),
         F.count("user_id").alias("listeners"))
-    # The share's denominator is a window over the aggregated rows: one per gender class.
+    # The share's denominator is a window over the aggregated rows: one per attribute class.
     total = F.sum("plays").over(Window.partitionBy())
-    return grouped.select("gender", "plays", "listeners", (F.col("plays") / total).cast("double").alias("share"))
+    return grouped.select(name, "plays", "listeners", (F.col("plays") / total).cast("double").alias("share"))
+
+
+def gender_play_share(facts: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Facts and listeners by normalised listener gender."""
+    return _listener_attribute_share(facts, listeners, "gender", normalize_gender, "gender")
+
+
+def country_play_share(facts: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Facts and listeners by normalised listener country."""
+    return _listener_attribute_share(facts, listeners, "country", normalize_country, "country")
 
 
 def approx_listener_play_quantiles(plays: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

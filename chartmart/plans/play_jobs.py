@@ -96,6 +96,11 @@ def gender_play_share(spark: SparkSession, folder: str) -> DataFrame:
     return rp.gender_play_share(facts(t), t.listeners)
 
 
+def country_play_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = raw(spark, folder)
+    return rp.country_play_share(facts(t), t.listeners)
+
+
 def approx_listener_play_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return rp.approx_listener_play_quantiles(raw(spark, folder).plays)
 

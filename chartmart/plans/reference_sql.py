@@ -63,6 +63,7 @@ def reference_queries() -> dict[str, str]:
         + " GROUP BY run_date, song_id",
         "song_market_reach": compose("song_market_reach"),
         "song_release_age": compose("song_release_age"),
+        "country_play_share": compose("country_play_share"),
         "distinct_listeners_per_song": wrap(facts, "song_id, count(DISTINCT user_id) AS listeners, count(*) AS plays")
         + " GROUP BY song_id",
     }
