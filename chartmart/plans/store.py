@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,24 @@ class Commit:
                       list(self.loaded_dates), marks=list(self.marks))
 
 
+def run_together(writes: dict[str, Callable[[], str]]) -> dict[str, str]:
+    """Run independent writes as concurrent Spark jobs and return each one's folder.
+
+    Small tables of one load each cost a job's fixed overhead; submitting them together lets the
+    scheduler overlap them. Any failure is raised after all have finished, before anything is
+    published.
+    """
+    if len(writes) <= 1:
+        return {name: write() for name, write in writes.items()}
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = {name: pool.submit(write) for name, write in writes.items()}
+        errors = [f.exception() for f in futures.values()]
+    failed = [e for e in errors if e is not None]
+    if failed:
+        raise failed[0]
+    return {name: f.result() for name, f in futures.items()}
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
