@@ -15,12 +15,14 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
+T = TypeVar("T")
 
 
 @dataclass
@@ -49,8 +51,8 @@ class Commit:
                       list(self.loaded_dates), marks=list(self.marks))
 
 
-def run_together(writes: dict[str, Callable[[], str]]) -> dict[str, str]:
-    """Run independent writes as concurrent Spark jobs and return each one's folder.
+def run_together(writes: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent writes as concurrent Spark jobs and return what each one returned.
 
     Small tables of one load each cost a job's fixed overhead; submitting them together lets the
     scheduler overlap them. Any failure is raised after all have finished, before anything is

@@ -95,3 +95,23 @@ def test_movement_and_stints(spark, folder):
 def test_integrity_audit_is_clean(spark, folder):
     rows = {r["check_name"]: r["violations"] for r in play_jobs.mart_integrity_audit(spark, folder).collect()}
     assert len(rows) == 9 and set(rows.values()) == {0}
+
+
+def test_compacted_dimensions_equal_appended_ones(spark, folder, scratch, monkeypatch):
+    from chartmart.plans import mart as mt
+
+    def tables(target):
+        mart = mt.Mart(spark, target)
+        latest = mart.store.latest()
+        rows = {name: sorted(tuple(r) for r in mart.table(name, latest).collect())
+                for name in ("albums", "artists", "dates", "chart_songs")}
+        return rows, {name: len(latest.tables[name]) for name in ("albums", "artists", "dates")}
+
+    load_jobs.daily_load_backfill(spark, folder, target=scratch + "/appended")
+    appended, appended_folders = tables(scratch + "/appended")
+    monkeypatch.setattr(mt, "COMPACT_AFTER_FOLDERS", 2)
+    load_jobs.daily_load_backfill(spark, folder, target=scratch + "/compacted")
+    compacted, compacted_folders = tables(scratch + "/compacted")
+    assert compacted == appended
+    assert appended_folders == {"albums": 4, "artists": 4, "dates": 4}
+    assert max(compacted_folders.values()) <= 2
