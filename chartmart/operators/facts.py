@@ -4,8 +4,9 @@ A song is charted by date X once it is in any run snapshot dated on or before X;
 lead artist come from its earliest snapshot row (date, then chart, then position). The song
 lookup has one row per charted song, bounded by the sum of chart sizes over landed chart days,
 so it is broadcast when that bound is small and the plays, the largest and most skewed table,
-are never shuffled for the lookup. Above the bound the join shuffles, and adaptive execution
-splits the hot song's partition.
+are never shuffled for the lookup. Above the bound the join shuffles, and songs with very many
+plays are split over several buckets with their lookup row repeated per bucket, so no task
+gets a hot song's plays whole.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmart.functions.dates import hour_key, time_parts
-from chartmart.operators.joins import bounded_broadcast
+from chartmart.operators.joins import BROADCAST_MAX_ROWS, HOT_KEY_ROWS, bounded_broadcast, skew_split_join
 from chartmart.schemas import FACT_COLUMNS
 
 DROP_REASONS = ("null_played_at", "null_song", "not_yet_charted", "never_charted")
@@ -39,8 +40,11 @@ def song_lookup(snapshots: DataFrame) -> DataFrame:
         F.col("_f.album_id").alias("album_id"), F.col("_f.artist_id").alias("artist_id"))
 
 
-def _looked_up(plays: DataFrame, lookup: DataFrame, row_bound: int | None, how: str) -> DataFrame:
-    return plays.join(bounded_broadcast(lookup, row_bound), "song_id", how)
+def _looked_up(plays: DataFrame, lookup: DataFrame, row_bound: int | None, how: str,
+               hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    if row_bound is not None and row_bound <= BROADCAST_MAX_ROWS:
+        return plays.join(bounded_broadcast(lookup, row_bound), "song_id", how)
+    return skew_split_join(plays, lookup, "song_id", how, hot_rows)
 
 
 def play_song_lookup(plays: DataFrame, lookup: DataFrame, row_bound: int | None = None) -> DataFrame:
@@ -49,20 +53,22 @@ def play_song_lookup(plays: DataFrame, lookup: DataFrame, row_bound: int | None
         "play_id", "run_date", "song_id", "album_id", "artist_id")
 
 
-def play_facts(plays: DataFrame, lookup: DataFrame, row_bound: int | None = None) -> DataFrame:
+def play_facts(plays: DataFrame, lookup: DataFrame, row_bound: int | None = None,
+               hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One fact per play with a time whose song is charted by the play's batch date.
 
     Repeated rows each give a fact; user_id is copied, not looked up.
     """
-    rows = _looked_up(plays.where(F.col("played_at").isNotNull()), lookup, row_bound, "inner")
+    rows = _looked_up(plays.where(F.col("played_at").isNotNull()), lookup, row_bound, "inner", hot_rows)
     return rows.where(F.col("first_charted") <= F.col("run_date")).select(
         "run_date", "play_id", "user_id", "song_id", "album_id", "artist_id",
         hour_key(F.col("played_at")).alias("played_at_id")).select(*FACT_COLUMNS)
 
 
-def dropped_plays(plays: DataFrame, lookup: DataFrame, row_bound: int | None = None) -> DataFrame:
+def dropped_plays(plays: DataFrame, lookup: DataFrame, row_bound: int | None = None,
+                  hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every play that gives no fact, with why: facts plus drops account for all plays."""
-    rows = _looked_up(plays, lookup.select("song_id", "first_charted"), row_bound, "left")
+    rows = _looked_up(plays, lookup.select("song_id", "first_charted"), row_bound, "left", hot_rows)
     reason = (F.when(F.col("played_at").isNull(), F.lit("null_played_at"))
               .when(F.col("song_id").isNull(), F.lit("null_song"))
               .when(F.col("first_charted") > F.col("run_date"), F.lit("not_yet_charted"))
