@@ -21,8 +21,14 @@ def _duplicate_keys(table: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _unknown(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
+    """Facts whose key is missing from the dimension (a null key counts as missing).
+
+    Facts are counted per key first, combining map-side, so the anti join sees one row per
+    distinct key and a hot song, album or artist is never shuffled row by row.
+    """
+    per_key = facts.groupBy(fact_key).agg(F.count(F.lit(1)).alias("_n"))
     keys = dim.select(F.col(dim_key).alias(fact_key)).distinct()
-    return facts.join(keys, fact_key, "left_anti").agg(F.count(F.lit(1)).alias("v"))
+    return per_key.join(keys, fact_key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v"))
 
 
 def mart_integrity(spark: SparkSession, chart_songs: DataFrame, albums: DataFrame, artists: DataFrame,

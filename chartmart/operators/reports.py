@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from chartmart.functions.dates import hour_key_date
 from chartmart.functions.text import normalize_country, normalize_gender
-from chartmart.operators.joins import bounded_broadcast
+from chartmart.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, skew_split_join
 
 TOP_N = 10
 # Relative standard deviation asked of the HyperLogLog++ listener estimate.
@@ -144,11 +144,14 @@ def song_release_age(facts: DataFrame, albums: DataFrame, album_bound: int | Non
     age; albums without a usable release date form the null age.
 
     The album dimension (bounded by the run snapshot rows) is broadcast within its bound, so the
-    facts are never shuffled for the lookup; the aggregate is keyed by a few dozen ages and
+    facts are never shuffled for the lookup; above it, the hit albums are split over buckets; the aggregate is keyed by a few dozen ages and
     combines map-side, and listeners are counted distinct per age as a two-level aggregate.
     """
-    dim = bounded_broadcast(albums.select("album_id", "album_release_date"), album_bound)
-    dated = facts.join(dim, "album_id", "left")
+    dim = albums.select("album_id", "album_release_date")
+    if album_bound is not None and album_bound <= BROADCAST_MAX_ROWS:
+        dated = facts.join(bounded_broadcast(dim, album_bound), "album_id", "left")
+    else:
+        dated = skew_split_join(facts, dim, "album_id", "left")
     age = release_age_years(hour_key_date(F.col("played_at_id")), F.col("album_release_date"))
     return dated.groupBy(age.alias("age_years")).agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"),

@@ -3,8 +3,11 @@
 import datetime as dt
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from chartmart.operators.audit import mart_integrity
+
 from chartmart.operators.reports import release_age_years, song_release_age
 from chartmart.operators.songs import song_market_reach
 
@@ -24,7 +27,8 @@ def test_release_age_counts_whole_years_at_the_anniversary(spark):
     assert got == [want for _, _, want in cases]
 
 
-def test_song_release_age_matches_brute_force(spark):
+@pytest.mark.parametrize("bounded", [True, False])
+def test_song_release_age_matches_brute_force(spark, bounded):
     albums = [("a1", dt.date(2020, 5, 10)), ("a2", None), ("a3", dt.date(2024, 1, 2))]
     facts = [
         # run_date, play_id, user_id, song_id, album_id, artist_id, played_at_id
@@ -39,8 +43,9 @@ def test_song_release_age_matches_brute_force(spark):
     fact_df = spark.createDataFrame(facts, "run_date date, play_id bigint, user_id bigint, song_id string, "
                                            "album_id string, artist_id string, played_at_id bigint")
     album_df = spark.createDataFrame(albums, "album_id string, album_release_date date")
+    bound = len(albums) if bounded else None
     got = {r["age_years"]: (r["plays"], r["listeners"], r["albums"])
-           for r in song_release_age(fact_df, album_df, album_bound=len(albums)).collect()}
+           for r in song_release_age(fact_df, album_df, album_bound=bound).collect()}
 
     released = dict(albums)
     groups = defaultdict(list)
@@ -75,3 +80,22 @@ def test_song_market_reach_matches_brute_force(spark):
     want = {k: (len(v), len({market[c] for c, _ in v}), min(p for _, p in v)) for k, v in groups.items()}
     assert got == want
     assert got[(dt.date(2024, 1, 1), "local")] == (2, 1, 1)
+
+
+def test_audit_counts_facts_with_unknown_or_null_keys(spark):
+    # Made-up mart rows: one fact names an album the dimension lacks, one has no artist.
+    facts = spark.createDataFrame(
+        [(1, "s1", "a1", "r1", 2024010100), (2, "s1", "a1", "r1", 2024010100),
+         (3, "s1", "zz", "r1", 2024010100), (4, "s1", "a1", None, 2024010100)],
+        "play_id long, song_id string, album_id string, artist_id string, played_at_id long")
+    chart_songs = spark.createDataFrame([("c", "s1")], "chart_id string, song_id string")
+    albums = spark.createDataFrame([("a1",)], "album_id string")
+    artists = spark.createDataFrame([("r1",)], "artist_id string")
+    dates = spark.createDataFrame([(2024010100,)], "date_id long")
+    plays = spark.createDataFrame([(i,) for i in range(1, 6)], "play_id long")
+    drops = spark.createDataFrame([(5,)], "play_id long")
+    rows = {r["check_name"]: r["violations"]
+            for r in mart_integrity(spark, chart_songs, albums, artists, dates, facts, plays, drops).collect()}
+    assert rows["facts_unknown_album"] == 1 and rows["facts_unknown_artist"] == 1
+    assert rows["facts_unknown_song"] == 0 and rows["facts_unknown_hour"] == 0
+    assert rows["plays_unaccounted"] == 0 and rows["albums_key_unique"] == 0
