@@ -77,7 +77,7 @@ def payload_rejects(spark: SparkSession, folder: str, quarantine_dir: str | None
     t = raw(spark, folder)
     target = quarantine_dir or fresh_work_dir(spark, "quarantine")
     pl.payload_rejects(t.chart_payloads, t.charts, keep_body=True).select(*REJECTS.fieldNames()) \
-        .write.mode("errorifexists").partitionBy("run_date").parquet(target)
+        .hint("rebalance", "run_date").write.mode("errorifexists").partitionBy("run_date").parquet(target)
     stored = spark.read.schema(REJECTS).parquet(target)
     return stored.select("payload_id", "chart_id", "run_date", "landed_at", "reason")
 
@@ -100,9 +100,10 @@ def chart_payload_ingest(spark: SparkSession, folder: str, target: str | None =
     commit = (latest or store.empty_commit()).derive()
     commit.version = (latest.version + 1) if latest else 1
     rejects = pl.payload_rejects(t.chart_payloads, t.charts, keep_body=True).select(*REJECTS.fieldNames())
-    commit.tables["quarantine"] = [store.write(rejects, "quarantine", "ingest", partition_by=["run_date"])]
+    commit.tables["quarantine"] = [store.write(rejects, "quarantine", "ingest", partition_by=["run_date"],
+                                               rebalance=True)]
     snaps = rn.run_snapshots(t.chart_payloads, t.charts)
-    written = store.write(snaps, "run_snapshots", "ingest", partition_by=["run_date"])
+    written = store.write(snaps, "run_snapshots", "ingest", partition_by=["run_date"], rebalance=True)
     dates = [r["run_date"].isoformat() for r in t.chart_payloads.select("run_date").distinct().collect()]
     parts = commit.partitions.setdefault("run_snapshots", {})
     for d in dates:
