@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmart.session import checkpoint_root
+
 # A lookup side is broadcast when its row count is proven to stay below this bound. Rows of the
 # lookups broadcast here are under ~120 bytes, so the cap keeps a broadcast well under 500 MB.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -37,6 +39,7 @@ def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> tuple[Da
     The count reads one column and combines map-side. There are at most rows/hot_rows hot keys;
     they are checkpointed to the shared checkpoint folder, so the count is computed once.
     """
+    checkpoint_root(big.sparkSession)
     counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.where(F.col("_rows") >= F.lit(hot_rows)).select(
         key, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_buckets")).checkpoint()
