@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmart.llm import packing, records, tokens
+from chartmart.llm import archives, exact_search, graph_search, packing, records, simhash, substring_dedup, suffix_dedup, tokens, toxicity
 from chartmart.llm.common import read_table, sha256_text
 from chartmart.llm.vocabulary import load_vocabulary
 from chartmart.session import fresh_work_dir
@@ -33,3 +33,47 @@ def record_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return packing.pack(read_table(spark, folder, "documents"), load_vocabulary(BYTE_VOCABULARY), fresh_work_dir(spark, "packing"))
+
+
+def shared_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut strings of 50 bytes that an earlier document has; digests of what is left."""
+    done = suffix_dedup.remove_shared_bytes(read_table(spark, folder, "documents"), fresh_work_dir(spark, "shared-bytes"))
+    return done.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut windows of 20 words that start earlier; digests of the kept words, joined by single spaces."""
+    done = substring_dedup.remove_repeated_words(read_table(spark, folder, "documents"), fresh_work_dir(spark, "repeated-words"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return done.select("doc_id", "n_words", "n_removed", sha256_text(words).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints over 3-word shingles, and groups of those at 3 or fewer differing bits."""
+    return simhash.near_copies(read_table(spark, folder, "documents"), fresh_work_dir(spark, "near-copies"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by layered graphs."""
+    return graph_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def top_integer_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest integer inner products of every fiftieth vector, exactly."""
+    return exact_search.top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to archives, equal payloads once, and read every record back."""
+    work = fresh_work_dir(spark, "archives")
+    captures = archives.write_archives(read_table(spark, folder, "pages"), work)
+    return archives.read_archives(captures, work).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by a model of the labelled ones that aren't held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.learn_from_tables(docs, read_table(spark, folder, "labels"))
+    return toxicity.score(docs, model).select("doc_id", toxicity.held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
+                                              (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
