@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,23 +24,37 @@ def link_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _joined_in_tasks(links: DataFrame) -> DataFrame:
+    """The same groups by fewer links: each task joins what its own links connect to the smallest node of that."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.stack([batch.column(c).to_numpy() for c in ("a", "b")]) for batch in batches]
+        if pairs:
+            nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
+            ends = ends.reshape(2, -1)
+            roots = link_roots(np.arange(len(nodes)), ends[0], ends[1])
+            moved = np.flatnonzero(roots != np.arange(len(nodes)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[roots[moved]])], names=["a", "b"])
+
+    return links.mapInArrow(join, "a bigint, b bigint")
+
+
 def smallest_reachable(nodes: DataFrame, links: DataFrame, node: str, value: str, folder: str) -> DataFrame:
     """Give each node the smallest ``value`` of all that its links reach, itself included.
 
-    ``links`` has node pairs ``a, b``. In each round every linked node joins its neighbour of the smallest mixed
-    hash, if smaller than its own, until no link joins two nodes. Both sides of each join are stored tables, so that
-    adaptive execution can split the links of a node that has very many.
+    ``links``, a stored table, has node pairs ``a, b``. In each round tasks join the groups within their own links, and
+    every node takes the smallest name that a task gave it, until no link joins two names. Names are hashes, so that
+    no order of the nodes makes long chains. Both sides of each join come straight from a shuffle, so that adaptive
+    execution can split the links of a node that has very many.
     """
-    mixed = [F.xxhash64(F.col(c)).alias(c) for c in ("a", "b")]
     named = nodes.select(F.col(node).alias("node"), F.xxhash64(node).alias("label"), F.col(value).alias("value"))
-    edges = links.select(*mixed)
+    edges = _joined_in_tasks(links.select(*(F.xxhash64(c).alias(c) for c in ("a", "b"))))
     turn = 0
     while not edges.isEmpty():
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        to = stored(both.groupBy("a").agg(F.min("b").alias("to")).where("to < a").withColumnRenamed("a", "label"), folder, f"to-{turn}")
+        to = stored(edges.groupBy(F.col("a").alias("label")).agg(F.min("b").alias("to")), folder, f"to-{turn}")
         for side in ("a", "b"):
             edges = edges.join(to.withColumnRenamed("label", side), side, "left").withColumn(side, F.coalesce("to", side)).drop("to")
-        edges = stored(edges.where("a != b").distinct(), folder, f"edges-{turn}")
+        edges = _joined_in_tasks(stored(edges.where("a != b").distinct(), folder, f"edges-{turn}"))
         named = named.join(to, "label", "left").withColumn("label", F.coalesce("to", "label")).drop("to")
         turn += 1
     if not turn:
