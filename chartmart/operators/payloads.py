@@ -76,9 +76,11 @@ def chart_items(payloads: DataFrame) -> DataFrame:
 
 
 def with_chart_size(parsed: DataFrame, charts: DataFrame) -> DataFrame:
-    """Attach each payload's chart size (the registry is small and counted before broadcast)."""
+    """Attach each payload's chart size (the registry is small and counted before broadcast).
+
+    Payloads of charts that the registry lacks have no size."""
     sizes = counted_broadcast(charts.select("chart_id", F.col("chart_size").alias("n")))
-    return parsed.join(sizes, "chart_id", "inner")
+    return parsed.join(sizes, "chart_id", "left")
 
 
 def kept_pages(payloads: DataFrame, charts: DataFrame, keep_body: bool = False) -> DataFrame:
@@ -168,6 +170,7 @@ def gate_columns(pages: DataFrame) -> DataFrame:
     distinct_ids = F.size(F.array_distinct(F.transform(kept, lambda x: x["track"]["id"]))).cast("int")
     null_key = F.exists(kept, _item_has_null_key)
     reason = (F.when(F.col("kind") != "page", F.lit("malformed"))
+              .when(F.col("n").isNull(), F.lit("unknown_chart"))
               .when(null_key, F.lit("null_key"))
               .when(kept_items != F.col("n"), F.lit("wrong_size"))
               .when(distinct_ids < F.col("n"), F.lit("duplicate_id")))
@@ -185,13 +188,13 @@ def gated_payloads(payloads: DataFrame, charts: DataFrame, keep_body: bool = Fal
 def chart_shape_gate(payloads: DataFrame, charts: DataFrame) -> DataFrame:
     gated = gated_payloads(payloads, charts).where(F.col("kind") == "page")
     return gated.select("payload_id", F.col("n").alias("expected_size"), "kept_items",
-                        (F.col("kept_items") == F.col("n")).alias("passes"))
+                        F.coalesce(F.col("kept_items") == F.col("n"), F.lit(False)).alias("passes"))
 
 
 def duplicate_song_gate(payloads: DataFrame, charts: DataFrame) -> DataFrame:
     gated = gated_payloads(payloads, charts).where(F.col("kind") == "page")
     return gated.select("payload_id", "kept_items", "distinct_song_ids",
-                        (F.col("distinct_song_ids") == F.col("n")).alias("passes"))
+                        F.coalesce(F.col("distinct_song_ids") == F.col("n"), F.lit(False)).alias("passes"))
 
 
 def payload_rejects(payloads: DataFrame, charts: DataFrame, keep_body: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from chartmart.schemas import PLAY_COLUMNS
 
 def play_dedup(plays: DataFrame) -> DataFrame:
     """One row per play_id. Re-deliveries are identical rows; genuine repeats have new ids."""
-    return plays.select(*PLAY_COLUMNS).dropDuplicates(["play_id"])
+    return plays.select(*PLAY_COLUMNS).distinct()
 
 
 def late_play_report(plays: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from chartmart.operators import reports as rp
 from chartmart.operators.audit import assert_clean, mart_integrity
 from chartmart.operators.songs import chart_songs
 from chartmart.plans.inputs import facts, raw, snapshots
+from chartmart.plans.store import TableStore
+from chartmart.schemas import FACT_COLUMNS, FACTS
+from chartmart.session import fresh_work_dir
 
 
 def _lookup(spark: SparkSession, folder: str):
@@ -21,8 +24,20 @@ def _lookup(spark: SparkSession, folder: str):
     return t, fx.song_lookup(snapshots(t)), fx.snapshot_row_bound(t.chart_payloads, t.charts)
 
 
-def play_fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    return facts(raw(spark, folder))
+def play_fact_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the facts of all batches in the folder by run date, and return the table in ``target``.
+
+    A batch date that the table has already is replaced, in one new version of the table.
+    """
+    t = raw(spark, folder)
+    store = TableStore(spark, target or fresh_work_dir(spark, "facts"))
+    latest = store.latest()
+    commit = (latest or store.empty_commit()).derive()
+    commit.version = (latest.version + 1) if latest else 1
+    written = store.write(facts(t).select(*FACT_COLUMNS), "facts", partition_by=["run_date"], rebalance=True)
+    dates = [row["run_date"].isoformat() for row in t.plays.select("run_date").distinct().collect() if row["run_date"]]
+    commit.partitions.setdefault("facts", {}).update({date: [written] for date in dates})
+    return store.read_partitioned(store.publish(commit), "facts", FACTS).select(*FACT_COLUMNS)
 
 
 def play_song_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,28 +1,43 @@
-"""Drop re-delivered plays while they stream in.
+"""Drop re-delivered plays while they stream in, however late a copy or a batch comes.
 
-Copies of an event are identical, batch date included, so duplicates are detected on
-(play_id, batch time) under a watermark on the batch time: the id state of a batch date is
-dropped once the stream has moved ``delay`` past it, which keeps the state bounded by the ids
-of the last few days instead of every id ever seen. The file sink with its checkpoint commits
-each micro-batch once, so no id is emitted twice across restarts.
+Copies of an event are identical, batch date included. So a micro-batch is compared only with the stored plays of the
+dates it carries, and no play is dropped for being late. Each batch is one commit with a mark of its number; a batch
+that a restart brings again is recognised, and its stored plays are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from chartmart.schemas import PLAY_COLUMNS
-from chartmart.streaming.sources import run_available, with_batch_time
+from chartmart.plans.store import TableStore
+from chartmart.schemas import PLAY_COLUMNS, PLAYS
+from chartmart.streaming.sources import run_available
 
-DEFAULT_DELAY = "3 days"
 
+def add_new_plays(store: TableStore, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Store the batch's plays that no earlier batch had, and return them."""
+    latest, mark = store.latest(), f"plays:{batch_id}"
+    if latest is None or mark not in latest.marks:
+        commit = (latest or store.empty_commit()).derive()
+        commit.version = (latest.version + 1) if latest else 1
+        plays = batch.select(*PLAY_COLUMNS).distinct()
+        dates = [row["run_date"].isoformat() for row in plays.select("run_date").distinct().collect()]
+        known = store.read_partitioned(commit, "plays", PLAYS, dates).select("run_date", "play_id")
+        folder = store.write(plays.join(known, ["run_date", "play_id"], "left_anti").select(*PLAY_COLUMNS), "plays",
+                             f"b{batch_id}", partition_by=["run_date"], rebalance=True)
+        for date in dates:
+            commit.partitions.setdefault("plays", {}).setdefault(date, []).append(folder)
+        commit.tables[mark] = [folder]
+        commit.marks = sorted({*commit.marks, mark})
+        latest = store.publish(commit)
+    return store.read_table(latest, mark, PLAYS)
 
-def deduplicated(play_stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    stamped = with_batch_time(play_stream).withWatermark("batch_time", delay)
-    return stamped.dropDuplicates(["play_id", "batch_time"])
 
+def dedup_stream(spark: SparkSession, play_stream: DataFrame, state_dir: str, checkpoint: str):
+    store = TableStore(spark, state_dir)
+    return run_available(play_stream.writeStream.foreachBatch(lambda df, batch_id: add_new_plays(store, df, batch_id)), checkpoint)
 
-def dedup_stream(play_stream: DataFrame, out_dir: str, checkpoint: str, delay: str = DEFAULT_DELAY):
-    rows = deduplicated(play_stream, delay).select(*PLAY_COLUMNS)
-    writer = rows.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return run_available(writer, checkpoint)
+
+def read_plays(spark: SparkSession, state_dir: str) -> DataFrame:
+    store = TableStore(spark, state_dir)
+    return store.read_partitioned(store.latest(), "plays", PLAYS)

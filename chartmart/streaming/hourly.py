@@ -1,6 +1,6 @@
 """Plays per clock hour, kept current as plays stream in.
 
-Re-deliveries are dropped by the watermarked stream de-duplication. Each micro-batch of new,
+Re-deliveries are dropped by the stream de-duplication. Each micro-batch of new,
 unique plays then updates two versioned tables: the distinct (hour, listener) pairs, to which a
 batch appends only pairs not seen before (read for the batch's hours only), and the small
 per-hour totals, rewritten with the batch's increments. Late plays update their own hour however
@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from chartmart.functions.dates import hour_key
 from chartmart.plans.store import TableStore
-from chartmart.streaming.dedup import DEFAULT_DELAY, deduplicated
+from chartmart.streaming.dedup import add_new_plays
 from chartmart.streaming.sources import run_available
 
 HOUR_LISTENERS = StructType([StructField("date_id", LongType()), StructField("user_id", LongType())])
@@ -53,12 +53,13 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     timed.unpersist()
 
 
-def hourly_counts_stream(spark: SparkSession, play_stream: DataFrame, state_dir: str, checkpoint: str,
-                         delay: str = DEFAULT_DELAY):
-    store = TableStore(spark, state_dir)
-    unique = deduplicated(play_stream, delay).select("play_id", "user_id", "played_at")
-    writer = unique.writeStream.foreachBatch(lambda df, batch_id: apply_batch(store, df, batch_id))
-    return run_available(writer, checkpoint)
+def hourly_counts_stream(spark: SparkSession, play_stream: DataFrame, state_dir: str, checkpoint: str):
+    store, plays = TableStore(spark, state_dir), TableStore(spark, f"{state_dir}/unique")
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        apply_batch(store, add_new_plays(plays, df, batch_id), batch_id)
+
+    return run_available(play_stream.writeStream.foreachBatch(on_batch), checkpoint)
 
 
 def read_hourly_counts(spark: SparkSession, state_dir: str) -> DataFrame:

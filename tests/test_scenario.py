@@ -4,7 +4,10 @@ import datetime as dt
 
 import pytest
 
+from chartmart.operators.payloads import payload_rejects
 from chartmart.plans import chart_jobs, load_jobs, play_jobs
+from chartmart.plans import mart as mt
+from chartmart.plans.inputs import load_inputs, raw
 from tests.conftest import at, day, page, track, write_tables
 
 SONGS = {"a": ("X", "P"), "b": ("X", "P"), "c": ("Y", "Q"), "d": ("Z", "Q"), "e": ("Z", "R")}
@@ -115,3 +118,39 @@ def test_compacted_dimensions_equal_appended_ones(spark, folder, scratch, monkey
     assert compacted == appended
     assert appended_folders == {"albums": 4, "artists": 4, "dates": 4}
     assert max(compacted_folders.values()) <= 2
+
+
+@pytest.mark.parametrize("start", ["replay", "first_day", "gap"])
+def test_loads_never_lose_history(spark, folder, scratch, start):
+    target = scratch + "/mart"
+    if start == "replay":
+        load_jobs.history_replay(spark, folder, target=target)
+    else:
+        load_jobs.daily_chart_load(spark, folder, day=day(1), target=target)
+    if start == "gap":
+        mart = mt.Mart(spark, target)
+        inputs = load_inputs(raw(spark, folder))
+        mt.replay(mart, inputs, day(4), [day(1).isoformat(), day(4).isoformat()])
+        assert songs_of(load_jobs.daily_load_backfill(spark, folder, target=target)) == EXPECTED
+        assert len(mart.store.latest().loaded_dates) == 4
+    assert songs_of(load_jobs.daily_chart_load(spark, folder, day=day(4), target=target)) == EXPECTED
+
+
+def test_rerun_of_an_older_date_stages_it_alone(spark, folder, scratch):
+    target = scratch + "/mart"
+    load_jobs.history_replay(spark, folder, target=target)
+    assert songs_of(load_jobs.daily_chart_load(spark, folder, day=day(2), target=target)) == EXPECTED
+    mart = mt.Mart(spark, target)
+    for table in ("staging_snapshot", "staging_plays"):
+        assert {r["run_date"] for r in mart.staging(table, mart.store.latest()).collect()} <= {day(2)}
+
+
+def test_fact_load_replaces_dates(spark, folder, scratch):
+    once = play_jobs.play_fact_load(spark, folder, target=scratch + "/facts").count()
+    assert play_jobs.play_fact_load(spark, folder, target=scratch + "/facts").count() == once > 0
+
+
+def test_payload_of_unknown_chart_is_rejected(spark, folder):
+    t = raw(spark, folder)
+    rejects = payload_rejects(t.chart_payloads, t.charts.limit(0)).select("reason").distinct().collect()
+    assert "unknown_chart" in {r["reason"] for r in rejects}
