@@ -14,7 +14,7 @@ from chartmart.llm.blocks import text_bytes
 from chartmart.llm.chain_field import ChainField, fit, texts_features
 from chartmart.llm.common import slices
 
-#: Labelled documents that a model is fitted on, at most: toxic ones and others, chosen by a hash of the text.
+#: Labelled documents that a model is fitted on, at most: toxic ones and others.
 TOXIC_SAMPLE, OTHER_SAMPLE = 600, 1800
 
 
@@ -63,11 +63,9 @@ def telling_words(features: np.ndarray, ends: np.ndarray, toxic: np.ndarray) ->
     return ((told > 0) & (told >= most[owner] / 3)).astype(np.int64)
 
 
-def learn(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
-    """Fit a model to a bounded sample of labelled documents; the sample is the only part that the driver reads."""
-    order = F.xxhash64(F.col(text))
-    rows = [row for value, count in ((1, TOXIC_SAMPLE), (0, OTHER_SAMPLE)) for row in
-            labelled.where(F.col(label) == value).select(text, label).orderBy(order, text).limit(count).collect()]
+def learn(rows: list[tuple[str, int]]) -> Model:
+    """Fit a model to texts with a label each, 1 for toxic."""
+    rows = sorted(rows, key=lambda row: (-row[1], row[0] or ""))
     rows = list(dict.fromkeys((row[0], row[1]) for row in rows))  # exact copies say nothing new
     toxic = np.array([row[1] for row in rows], float)
     features, _, _, ends = texts_features(*text_bytes(pa.array([row[0] for row in rows], pa.string())))
@@ -122,5 +120,12 @@ def held_out(key: str) -> Column:
 
 
 def learn_from_tables(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Model:
-    """Learn from documents with a label in another table, without those held out."""
-    return learn(docs.select(key, "text").join(labels.where(~held_out(key)).select(key, "toxic"), key))
+    """Learn from documents with a label in another table, without those held out.
+
+    The labels are sampled first, by a hash of the id, so only the texts of a bounded number of documents travel.
+    """
+    usable = labels.where(~held_out(key) & F.col(key).isNotNull()).select(key, "toxic")
+    toxic, others = (usable.where(F.col("toxic") == value).orderBy(F.xxhash64(key), key).limit(count)
+                     for value, count in ((1, TOXIC_SAMPLE), (0, OTHER_SAMPLE)))
+    chosen = docs.select(key, "text").join(F.broadcast(toxic.unionAll(others)), key).dropDuplicates([key])
+    return learn([(row["text"], row["toxic"]) for row in chosen.collect()])
