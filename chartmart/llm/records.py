@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartmart.llm.checksums import frames, payloads
 from chartmart.llm.common import LAST_ID, file_system, slices, stored
-from chartmart.llm.vocabulary import encoder
+from chartmart.llm.vocabulary import ranked_encoder
 
 INDEX = "doc_id bigint, file string, part int, offset bigint, size int, width int, first bigint, n_tokens bigint"
 READ_AT_ONCE = 8_000_000
@@ -35,7 +35,7 @@ def write_records(docs: DataFrame, vocabulary: str, end_id: int, folder: str, ke
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, encode = TaskContext.get().partitionId(), encoder(vocabulary)
+        part, encode = TaskContext.get().partitionId(), ranked_encoder(vocabulary)
         name = f"part-{part:05d}-{uuid.uuid4().hex[:12]}.records"
         system, path = file_system(folder)
         system.create_dir(path)

@@ -9,6 +9,7 @@ import functools
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 import regex
@@ -45,6 +46,7 @@ class Encoder:
         self.drops_space = self.normalizer is not None
         self.words = regex.compile(_split_pattern(spec))
         self.known: dict[str, bytes] = {}
+        self.merged: dict[str, bytes] = {}
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         self.merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in map(_pair, model["merges"])])
         self.inner, self.final = np.zeros(256, np.int64), np.zeros(256, np.int64)
@@ -58,24 +60,33 @@ class Encoder:
         return WORDS.findall(text) if SEPARATORS.search(text) else text.split()
 
     def learn(self, chunks: set[str]) -> None:
-        """Find the ids of chunks, all at once."""
-        owners: list[str] = []
-        words: list[bytes] = []
-        for chunk in chunks:
-            plain = chunk
-            if self.drops_space:
-                plain = chunk.lower() if chunk.isascii() else self.normalizer.normalize_str(chunk)
-            if self.drops_space and plain[:-1].isalpha() and plain[-1] in ".,;:!?":
-                found = [plain[:-1], plain[-1]]
+        """Find the ids of chunks, all at once; words that several chunks share are merged once."""
+        plain = list(chunks)
+        if self.drops_space:
+            others = [chunk for chunk in plain if not chunk.isascii()]
+            plain = [chunk for chunk in plain if chunk.isascii()] + others
+            chunks, plain = plain, [chunk.lower() for chunk in plain[: len(plain) - len(others)]]
+            for start in range(0, len(others), 1000):  # normal forms and lower case don't reach across a space
+                plain += self.normalizer.normalize_str(" ".join(others[start : start + 1000])).split(" ")
+        single, several = {}, {}
+        for chunk, text in zip(chunks, plain, strict=True):
+            if text.isalpha():
+                single[chunk] = text
+            elif self.drops_space and text[-1] in ".,;:!?" and text[:-1].isalpha():
+                several[chunk] = (text[:-1], text[-1])
             else:
-                found = [plain] if plain.isalpha() else self.words.findall(plain)
-            if self.drops_space and found and all(word in self.known for word in found):
-                self.known[chunk] = b"".join([self.known[word] for word in found])
-                continue
-            owners += [chunk] * len(found)
-            words += [word.encode() for word in found]
-            if not found:
-                self.known[chunk] = b""
+                several[chunk] = self.words.findall(text)
+        ids = self.merged
+        new = list(set(single.values()).union(*several.values()) - ids.keys())
+        ids.update(zip(new, self.encode_words([word.encode() for word in new]), strict=True))
+        self.known.update(zip(single, map(ids.__getitem__, single.values()), strict=True))
+        for chunk, words in several.items():
+            self.known[chunk] = b"".join([ids[word] for word in words])
+        for word in [word for word in new if len(word) > 100]:
+            del ids[word]
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, by segment trees over words of like size."""
         encoded: list[bytes] = [b""] * len(words)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         classes = np.ceil(np.log2(np.maximum(sizes, 4))).astype(np.int64)
@@ -83,10 +94,7 @@ class Encoder:
             chosen, step = np.flatnonzero(classes == size), max(1, 400_000 >> size)
             for start in range(0, len(chosen), step):
                 self._merge(words, chosen[start : start + step], sizes, encoded)
-        last = None
-        for chunk, ids in zip(owners, encoded, strict=True):
-            self.known[chunk] = self.known[chunk] + ids if chunk == last else ids
-            last = chunk
+        return encoded
 
     def _merge(self, words: list[bytes], chosen: np.ndarray, sizes: np.ndarray, encoded: list[bytes]) -> None:
         own = sizes[chosen]
@@ -112,7 +120,7 @@ class Encoder:
             parts.append([[part] if part in self.special else self.chunks(part) for part in cut])
         new = set().union(*(chunks for cut in parts for chunks in cut)) - self.known.keys() - self.special.keys()
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
+            self.known, self.merged = {}, {}
             new = set().union(*(chunks for cut in parts for chunks in cut)) - self.special.keys()
         self.learn(new)
         self.known |= self.special
@@ -123,6 +131,31 @@ class Encoder:
         return out
 
 
+class RankedEncoder(Encoder):
+    """Encodes as :class:`Encoder` does, but merges words by ``tiktoken``, which is faster.
+
+    For vocabularies with an end-of-word suffix whose ids follow the ranks of their merges. A byte that no text has
+    stands for the suffix; it joins the last byte first, as those pairs have the lowest ranks.
+    """
+
+    END = b"\xff"
+
+    def __init__(self, vocabulary: str):
+        super().__init__(vocabulary)
+        spec = json.loads(vocabulary)
+        back, suffix = byte_characters(), spec["model"]["end_of_word_suffix"]
+        ranks = {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in self.special:
+                last = token.endswith(suffix)
+                ranks[bytes(back[c] for c in token.removesuffix(suffix)) + (self.END if last else b"")] = i
+        self.ranked = tiktoken.Encoding("words", pat_str=BYTE_LEVEL, special_tokens={}, mergeable_ranks=ranks)
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        merge, end = self.ranked._encode_single_piece, self.END
+        return [array("I", merge(word + end)).tobytes() for word in words]
+
+
 def _pair(merge: str | list[str]) -> list[str]:
     return merge if isinstance(merge, list) else merge.split(" ")
 
@@ -185,6 +218,11 @@ def encoder(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
+@functools.lru_cache(maxsize=4)
+def ranked_encoder(vocabulary: str) -> RankedEncoder:
+    return RankedEncoder(vocabulary)
+
+
 @functools.lru_cache(maxsize=4)
 def byte_level_encoder(vocabulary: str) -> ByteLevelEncoder:
     return ByteLevelEncoder(vocabulary)
