@@ -3,8 +3,8 @@
 A song is charted by date X once it is in any run snapshot dated on or before X; its album and
 lead artist come from its earliest snapshot row (date, then chart, then position). The song
 lookup has one row per charted song, bounded by the sum of chart sizes over landed chart days,
-so it is broadcast when that bound is small and the plays, the largest and most skewed table,
-are never shuffled for the lookup. Above the bound the join shuffles, and songs with very many
+so it is broadcast when that bound, or else its counted size, is small and the plays, the largest
+and most skewed table, are never shuffled for the lookup. Otherwise the join shuffles, and songs with very many
 plays are split over several buckets with their lookup row repeated per bucket, so no task
 gets a hot song's plays whole.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chartmart.functions.dates import hour_key, time_parts
 from chartmart.operators.joins import BROADCAST_MAX_ROWS, HOT_KEY_ROWS, bounded_broadcast, skew_split_join
 from chartmart.schemas import FACT_COLUMNS
+from chartmart.session import checkpoint_root
 
 DROP_REASONS = ("null_played_at", "null_song", "not_yet_charted", "never_charted")
 
@@ -42,6 +43,11 @@ def song_lookup(snapshots: DataFrame) -> DataFrame:
 
 def _looked_up(plays: DataFrame, lookup: DataFrame, row_bound: int | None, how: str,
                hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    if row_bound is not None and row_bound > BROADCAST_MAX_ROWS:
+        # The bound sums chart rows over all days; a long history may still name few songs.
+        checkpoint_root(lookup.sparkSession)
+        lookup = lookup.checkpoint()
+        row_bound = lookup.count()
     if row_bound is not None and row_bound <= BROADCAST_MAX_ROWS:
         return plays.join(bounded_broadcast(lookup, row_bound), "song_id", how)
     return skew_split_join(plays, lookup, "song_id", how, hot_rows)

@@ -53,8 +53,15 @@ def skew_split_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inn
     Rows of a hot key are spread over its buckets by a hash of the whole row (deterministic, so
     a retried task sends each row to the same bucket) and the key's lookup row is repeated once
     per bucket, so every row still meets exactly one lookup row. Other keys keep bucket 0 and
-    their single lookup row. ``how`` is ``inner`` or ``left``.
+    their single lookup row. ``how`` is ``inner`` or ``left``. Rows with a null key match nothing:
+    they skip the shuffle, and a left join gives them back without lookup values.
     """
+    unmatched = big.where(F.col(key).isNull())
+    joined = _split_join(big.where(F.col(key).isNotNull()), lookup, key, how, hot_rows)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how == "left" else joined
+
+
+def _split_join(big: DataFrame, lookup: DataFrame, key: str, how: str, hot_rows: int) -> DataFrame:
     hot, hot_count = hot_keys(big, key, hot_rows)
     if hot_count == 0:
         return big.join(lookup, key, how)

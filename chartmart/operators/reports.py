@@ -20,6 +20,8 @@ TOP_N = 10
 LISTENER_ESTIMATE_RSD = 0.02
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the listeners counted.
 QUANTILE_ACCURACY = 10_000
+# Songs that the frequent-items sketch of a date tracks; its error is about 3.5 / 10,000 of the plays at most.
+TRACKED_SONGS = 10_000
 
 
 def song_daily_plays(facts: DataFrame) -> DataFrame:
@@ -40,10 +42,14 @@ def top_songs_by_plays(facts: DataFrame, top_n: int = TOP_N) -> DataFrame:
 
 
 def artist_play_totals(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("artist_id").agg(
-        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"),
+    """Plays, listeners and songs per artist. Facts are first reduced to one row per artist, listener
+    and song, as two distinct counts in one aggregate would multiply every row that they read."""
+    reduced = facts.groupBy("artist_id", "user_id", "song_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.min("played_at_id").alias("first_hour"), F.max("played_at_id").alias("last_hour"))
+    return reduced.groupBy("artist_id").agg(
+        F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners"),
         F.count_distinct("song_id").alias("songs"),
-        F.min("played_at_id").alias("first_hour"), F.max("played_at_id").alias("last_hour"))
+        F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour"))
 
 
 def album_play_totals(facts: DataFrame, albums: DataFrame) -> DataFrame:
@@ -116,17 +122,16 @@ def approx_listener_play_quantiles(plays: DataFrame, accuracy: int = QUANTILE_AC
 
 
 def approx_top_songs_per_day(plays: DataFrame, top_n: int = TOP_N) -> DataFrame:
-    """Ten most played songs per batch date from received plays.
+    """About the ``top_n`` most played songs per batch date from received plays, in bounded memory.
 
-    Counts are combined map-side, so each task holds one counter per distinct (date, song) it
-    sees, and the ranking window holds one row per song of a date. The counts are exact, which
-    meets the estimate bounds (never under, at most 0.001 N over) with no error at all.
+    A frequent-items sketch tracks ``TRACKED_SONGS`` songs a date, whatever the number of songs; sketches merge
+    map-side. An estimate is never under the true count, and over it by less than a thousandth of the date's plays.
     """
-    daily = plays.where(F.col("song_id").isNotNull()).groupBy("run_date", "song_id").agg(
-        F.count(F.lit(1)).alias("plays_estimate"))
-    order = Window.partitionBy("run_date").orderBy(F.col("plays_estimate").desc(), F.col("song_id"))
-    ranked = daily.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= top_n).select("run_date", "rank", "song_id", "plays_estimate")
+    top = F.expr(f"approx_top_k(song_id, {top_n}, {TRACKED_SONGS})")
+    daily = plays.where(F.col("song_id").isNotNull()).groupBy("run_date").agg(top.alias("_top"))
+    ordered = F.array_sort(F.transform("_top", lambda x: F.struct((-x["count"]).alias("less"), x["item"].alias("song_id"))))
+    return daily.select("run_date", F.posexplode(ordered).alias("_place", "_song")).select(
+        "run_date", (F.col("_place") + 1).alias("rank"), "_song.song_id", (-F.col("_song.less")).alias("plays_estimate"))
 
 
 def release_age_years(played_on, released_on):

@@ -6,14 +6,15 @@ Each job takes a SparkSession and the folder holding the raw tables and returns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartmart.operators import dimensions as dims
 from chartmart.operators import facts as fx
 from chartmart.operators import plays as pp
 from chartmart.operators import reports as rp
 from chartmart.operators.audit import assert_clean, mart_integrity
-from chartmart.operators.songs import chart_songs
-from chartmart.plans.inputs import facts, raw, snapshots
+from chartmart.plans.inputs import facts, load_inputs, raw, snapshots
+from chartmart.plans.mart import Mart, replay, song_lookup_from_chart_songs
 from chartmart.plans.store import TableStore
 from chartmart.schemas import FACT_COLUMNS, FACTS
 from chartmart.session import fresh_work_dir
@@ -146,12 +147,18 @@ def hour_dimension_load(spark: SparkSession, folder: str, target: str | None = N
     return _dimension_version(spark, "dates", dims.hour_dimension(raw(spark, folder).plays), HOURS, target)
 
 
-def mart_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit the mart built from the whole input; fails when any check finds a violation."""
-    t, lookup, bound = _lookup(spark, folder)
-    snaps = snapshots(t)
-    fact_rows = fx.play_facts(t.plays, lookup, bound)
-    audit = mart_integrity(spark, chart_songs(snaps), dims.album_dimension(snaps), dims.artist_dimension(snaps),
-                           dims.hour_dimension(t.plays), fact_rows, t.plays,
-                           fx.dropped_plays(t.plays, lookup, bound))
+def mart_integrity_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Audit the newest published mart in ``target``; fails when any check finds a violation.
+
+    The stored tables are checked, against the plays of the dates that they hold. A mart that isn't there yet is
+    built from the whole input first.
+    """
+    t = raw(spark, folder)
+    mart = Mart(spark, target or fresh_work_dir(spark, "audit"))
+    commit = mart.store.latest() or replay(mart, load_inputs(t))
+    songs, facts_stored = mart.table("chart_songs", commit), mart.table("facts", commit)
+    plays = t.plays.where(F.col("run_date").cast("string").isin(commit.loaded_dates))
+    drops = fx.dropped_plays(plays, song_lookup_from_chart_songs(songs), fx.snapshot_row_bound(t.chart_payloads, t.charts))
+    audit = mart_integrity(spark, songs, mart.table("albums", commit), mart.table("artists", commit),
+                           mart.table("dates", commit), facts_stored, plays, drops)
     return assert_clean(spark, audit)
