@@ -6,26 +6,27 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from chartmart.llm.anchors import BYTES, FACTORS, word_hashes
+from chartmart.llm.anchors import BYTES, FACTORS, mixed, word_hashes
 
-#: A word's features are its beginnings of these many bytes, A-Z in lower case.
+#: A word's features are its beginnings of these many bytes and the whole word, A-Z in lower case.
 BEGINNINGS = (4, 5, 6)
-FEATURES = 1 << 18
+#: Numbers for the features of each beginning, and for whole words, of which there are many more.
+FEATURES, WORDS = 1 << 18, 1 << 21
 #: Words of a lane; lanes are multiplied out side by side and then chained.
 LANE = 32
-LOWER = np.arange(256)
+LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def word_features(text: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The features of each word, a column for each beginning."""
+def word_features(text: np.ndarray, starts: np.ndarray, stops: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """The features of each word, a column for each beginning and one for the whole word, whose hash is in ``whole``."""
     hashes = np.full(len(starts), FACTORS[50])
-    out = np.empty((len(starts), len(BEGINNINGS)), np.int32)
-    letters = BYTES[LOWER]
+    out = np.empty((len(starts), len(BEGINNINGS) + 1), np.int32)
+    out[:, -1] = (mixed(whole) >> np.uint64(40)) % np.uint64(WORDS) + np.uint64(len(BEGINNINGS) * FEATURES)
     for step in range(max(BEGINNINGS)):
         at = starts + step
         inside = at < stops
-        letter = np.where(inside, letters[text[np.minimum(at, len(text) - 1)]], np.uint64(0))
+        letter = np.where(inside, BYTES[text[np.minimum(at, len(text) - 1)]], np.uint64(0))
         hashes = (hashes ^ letter) * FACTORS[51]
         hashes ^= hashes >> np.uint64(31)
         if step + 1 in BEGINNINGS:
@@ -36,8 +37,9 @@ def word_features(text: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
 
 def texts_features(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Features of all words, the bytes where they start and stop, and the number of words up to each text's end."""
-    _, starts, stops, word_ends = word_hashes(text, ends)
-    return word_features(text, starts, stops), starts, stops, word_ends
+    text = LOWER[text]
+    whole, starts, stops, word_ends = word_hashes(text, ends)
+    return word_features(text, starts, stops, whole), starts, stops, word_ends
 
 
 class Lanes:
@@ -112,7 +114,7 @@ class ChainField:
 
 def fit(features: np.ndarray, ends: np.ndarray, marked: np.ndarray, turns: int = 25, rate: float = 0.4) -> ChainField:
     """Learn from words with known labels, by the gradient of the likelihood with a step size for each weight."""
-    field = ChainField(np.zeros(len(BEGINNINGS) * FEATURES + 1), np.zeros((2, 2)))
+    field = ChainField(np.zeros(len(BEGINNINGS) * FEATURES + WORDS + 1), np.zeros((2, 2)))
     field.weights[-1] = -2.0
     if not len(features):
         return field

@@ -50,3 +50,15 @@ def test_toxic_words_are_found(spark):
     scored = toxicity.score(table, toxicity.learn_from_tables(table, labels)).collect()
     assert all((r.toxicity >= 0.3) == (r.doc_id < 1000 and r.doc_id % 4 == 0) for r in scored)
     assert all(r.text[s.start : s.stop] == "zorgbag" for r in scored for s in r.toxic_spans)
+
+
+def test_toxic_words_may_begin_like_harmless_ones(spark):
+    """Made-up documents: the invented insult differs from other words only after their common beginning."""
+    rng = np.random.default_rng(5)
+    endings = ["".join(map(chr, rng.integers(97, 123, 4))) for _ in range(60)]
+    text = lambda i: " ".join("zorgbag" + end for end in [*rng.choice(endings, 20), *(["ÜLK"] if i % 4 == 0 else [])])
+    table = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id bigint, text string")
+    labels = table.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    scored = toxicity.score(table, toxicity.learn_from_tables(table, labels)).collect()
+    assert all((r.toxicity >= 0.3) == (r.doc_id % 4 == 0) for r in scored)
+    assert all(r.text[s.start : s.stop] == "zorgbagÜLK" for r in scored for s in r.toxic_spans)
