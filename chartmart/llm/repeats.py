@@ -2,8 +2,10 @@
 
 1. Every block of documents cuts its texts into segments by content (``anchors``) and asks which keys other blocks
    have too. Only hashes travel; a key of one block alone can't have a repeated window of another.
-2. Segments of shared keys go to shards by key. A shard indexes its distinct segments and finds the earliest place
-   of each window in them, by the index that the caller gives.
+2. Segments of shared keys go to shards by key. A key with more different segments than an index takes, such as a
+   short line that stands between other text in many documents, is hot: its windows go one by one, each by a hash of
+   all its symbols. A shard indexes its distinct segments and finds the earliest place of each window in them, by the
+   index that the caller gives.
 3. The runs of repeated windows go back to the blocks, which cut them out.
 
 A key that very many documents share costs a block one hash, one copy of the segment and a few bytes a place.
@@ -27,6 +29,8 @@ from chartmart.llm.common import LAST_ID, stored
 BLOCKS_A_GROUP = 8
 #: Symbols that one index takes.
 INDEX_SYMBOLS = 1_500_000
+#: Segments of one key in a block from which on equal ones count once.
+OFTEN = 4
 PLACE = np.dtype([("id", "<i8"), ("row", "<i4"), ("start", "<i4"), ("text", "<i4")])
 HEAD = np.dtype([("size", "<i4"), ("key", "<i4")])
 RUN = np.dtype([("row", "<i4"), ("start", "<i4"), ("count", "<i4")])
@@ -61,11 +65,12 @@ def cut_repeats(docs: DataFrame, windows: Windows, cut: Callable[[pa.RecordBatch
     """
     blocks = write_blocks(docs, folder, text)
     groups = -(-blocks.count() // BLOCKS_A_GROUP) or 1
-    hashes = blocks.mapInArrow(_key_sender(windows, groups, text), "bucket int, part int, block int, keys binary")
-    shared = hashes.groupBy("bucket").applyInArrow(_shared_keys, "bucket int, part int, block int, shared binary")
+    hashes = blocks.mapInArrow(_key_sender(windows, groups, text), "bucket int, part int, block int, keys binary, texts binary")
+    shared = hashes.groupBy("bucket").applyInArrow(
+        _key_judge(INDEX_SYMBOLS // (2 * windows.length - 1)), "bucket int, part int, block int, shared binary, hot binary")
     asked = with_answers(blocks, shared).mapInArrow(
         _segment_sender(windows, groups, key, text), "shard int, part int, block int, texts binary, heads binary, places binary")
-    repeated = asked.groupBy("shard").applyInArrow(_index_runner(windows), "part int, block int, runs binary")
+    repeated = asked.groupBy("shard").applyInArrow(_index_runner(windows, INDEX_SYMBOLS), "part int, block int, runs binary")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, answers in _each_block(batches):
@@ -94,11 +99,21 @@ def _key_sender(windows: Windows, groups: int, text: str) -> Callable:
         for batch in batches:
             for i in range(len(batch)):
                 rows = unpack(batch.column("rows")[i].as_buffer())
-                keys = np.unique(segments(*windows.symbols(rows.column(text)), windows.length, windows.gram_power)[2])
+                symbols, ends = windows.symbols(rows.column(text))
+                starts, counts, values, _ = segments(symbols, ends, windows.length, windows.gram_power)
+                keys, which, times = np.unique(values, return_inverse=True, return_counts=True)
+                often = np.flatnonzero(times[which] >= OFTEN)
+                if len(often):
+                    first = np.unique(_hashes(symbols, starts[often], counts[often] + windows.length - 1), return_index=True)[1]
+                    different = np.bincount(which[often[first]], minlength=len(keys))
+                    times = np.where(times >= OFTEN, different, times)
+                sizes = np.log2(times).astype(np.uint8)
                 order, found, starts = _grouped(keys, groups)
                 low = (keys[order] & np.uint64(0xFFFFFFFF)).astype("<u4")
                 blobs = [low[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-                yield _rows_of(batch, i, {"bucket": pa.array(found, pa.int32())}, {"keys": pa.array(blobs, pa.binary())})
+                texts = [sizes[order[a:b]].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+                yield _rows_of(batch, i, {"bucket": pa.array(found, pa.int32())},
+                               {"keys": pa.array(blobs, pa.binary()), "texts": pa.array(texts, pa.binary())})
 
     return send
 
@@ -109,18 +124,30 @@ def _rows_of(batch: pa.RecordBatch, i: int, before: dict[str, pa.Array], after:
     return pa.RecordBatch.from_pydict(before | own | after)
 
 
-def _shared_keys(table: pa.Table) -> pa.Table:
-    """Which keys of each block, in their order, another block has too, as bits."""
-    blobs = table.column("keys").to_pylist()
-    keys = np.frombuffer(b"".join(blobs), "<u4")
-    order = np.argsort(keys, kind="stable")
-    same = keys[order][1:] == keys[order][:-1]
-    shared = np.zeros(len(keys), bool)
-    shared[order[1:][same]] = True
-    shared[order[:-1][same]] = True
-    ends = np.cumsum([len(blob) // 4 for blob in blobs])
-    bits = [np.packbits(part).tobytes() for part in np.split(shared, ends[:-1])]
-    return table.drop_columns(["keys"]).append_column("shared", pa.array(bits, pa.binary()))
+def _key_judge(limit: int) -> Callable[[pa.Table], pa.Table]:
+    """Which keys of each block, in their order, another block has too, and which are hot, as bits.
+
+    A key is hot if it has more than ``limit`` segments, counted by powers of two. No bits mean that none is.
+    """
+
+    def judge(table: pa.Table) -> pa.Table:
+        blobs = table.column("keys").to_pylist()
+        keys = np.frombuffer(b"".join(blobs), "<u4")
+        order = np.argsort(keys, kind="stable")
+        same = keys[order][1:] == keys[order][:-1]
+        shared, hot = np.zeros((2, len(keys)), bool)
+        shared[order[1:][same]] = True
+        shared[order[:-1][same]] = True
+        texts = np.left_shift(1, np.frombuffer(b"".join(table.column("texts").to_pylist()), np.uint8), dtype=np.int64)
+        first = np.flatnonzero(np.append(True, ~same))
+        hot[order] = np.repeat(np.add.reduceat(texts[order], first) > limit, np.diff(np.append(first, len(keys))))
+        ends = np.cumsum([len(blob) // 4 for blob in blobs])
+        bits = [np.packbits(part).tobytes() for part in np.split(shared, ends[:-1])]
+        hot_bits = [np.packbits(part).tobytes() if part.any() else b"" for part in np.split(hot, ends[:-1])]
+        return table.select(["bucket", *BLOCK]).append_column("shared", pa.array(bits, pa.binary())).append_column(
+            "hot", pa.array(hot_bits, pa.binary()))
+
+    return judge
 
 
 def _segment_sender(windows: Windows, groups: int, key: str, text: str) -> Callable:
@@ -132,13 +159,19 @@ def _segment_sender(windows: Windows, groups: int, key: str, text: str) -> Calla
                 starts, counts, values, again = segments(
                     symbols, ends, windows.length, windows.gram_power, windows.within)
                 keys, which, times = np.unique(values, return_inverse=True, return_counts=True)
-                wanted = _answered(keys, batch.column("answers")[i].as_py() or [], groups) | (times > 1)
+                shared, hot = _answered(keys, batch.column("answers")[i].as_py() or [], groups)
+                wanted = shared | (times > 1)
                 chosen = np.flatnonzero(wanted[which] | again)
                 if not len(chosen):
                     continue
-                starts, counts, values = starts[chosen], counts[chosen], values[chosen]
+                starts, counts, values, hot = starts[chosen], counts[chosen], values[chosen], hot[which[chosen]]
+                if hot.any():
+                    single = _each_window(starts[hot], counts[hot])
+                    starts = np.append(starts[~hot], single)
+                    values = np.append(values[~hot], _hashes(symbols, single, np.full_like(single, windows.length)))
+                    counts = np.append(counts[~hot], np.ones_like(single))
                 row = np.searchsorted(ends, starts, "right")
-                places = np.zeros(len(chosen), PLACE)
+                places = np.zeros(len(starts), PLACE)
                 places["id"], places["row"] = row_ids(rows, key)[row], row
                 places["start"] = starts - np.append(0, ends)[row]
                 yield from _by_shard(batch, i, symbols, starts, counts + windows.length - 1, values, places, groups)
@@ -146,14 +179,30 @@ def _segment_sender(windows: Windows, groups: int, key: str, text: str) -> Calla
     return send
 
 
-def _answered(keys: np.ndarray, answers: list[dict], groups: int) -> np.ndarray:
-    """Whether each key of a block, in ascending order, is shared."""
-    wanted = np.zeros(len(keys), bool)
+def _each_window(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Where each window of the segments starts."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def _hashes(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of all symbols of each piece."""
+    hashes = sizes.astype(np.uint64)
+    for k in range(int(sizes.max())):
+        hashes = (hashes ^ symbols[starts + np.minimum(k, sizes - 1)]) * FACTORS[43]
+        hashes ^= hashes >> np.uint64(30)
+    return hashes
+
+
+def _answered(keys: np.ndarray, answers: list[dict], groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key of a block, in ascending order, is shared, and whether it is hot."""
+    shared, hot = np.zeros((2, len(keys)), bool)
     order, found, starts = _grouped(keys, groups)
-    by_bucket = {answer["bucket"]: np.frombuffer(answer["shared"], np.uint8) for answer in answers}
+    by_bucket = {answer["bucket"]: answer for answer in answers}
     for bucket, a, b in zip(found.tolist(), starts[:-1], starts[1:], strict=True):
-        wanted[order[a:b]] = np.unpackbits(by_bucket[bucket], count=b - a)
-    return wanted
+        shared[order[a:b]] = np.unpackbits(np.frombuffer(by_bucket[bucket]["shared"], np.uint8), count=b - a)
+        if by_bucket[bucket]["hot"]:
+            hot[order[a:b]] = np.unpackbits(np.frombuffer(by_bucket[bucket]["hot"], np.uint8), count=b - a)
+    return shared, hot
 
 
 def _matrix(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -201,7 +250,7 @@ def _joined(column: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.nda
             np.repeat(np.arange(len(blobs)), [len(blob) // kind.itemsize for blob in blobs]))
 
 
-def _index_runner(windows: Windows) -> Callable[[pa.Table], pa.Table]:
+def _index_runner(windows: Windows, limit: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         symbols = _joined(table.column("texts"), np.dtype(windows.symbol))[0]
         heads, head_rows = _joined(table.column("heads"), HEAD)
@@ -214,7 +263,7 @@ def _index_runner(windows: Windows) -> Callable[[pa.Table], pa.Table]:
             code = code << 32 | places["start"]
         order = np.argsort(heads["key"], kind="stable")
         keys = heads["key"][order]
-        share = np.cumsum(sizes[order]) // INDEX_SYMBOLS  # of an index; all texts of a key belong in one
+        share = np.cumsum(sizes[order]) // limit  # of an index; all texts of a key belong in one
         share = share[np.searchsorted(keys, keys)]
         index_of = np.empty(len(order), np.int64)
         index_of[order] = share

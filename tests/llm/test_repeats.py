@@ -5,7 +5,7 @@ import re
 import numpy as np
 import xxhash
 
-from chartmart.llm import column_bwt, fm_index, simhash, substring_dedup, suffix_dedup
+from chartmart.llm import column_bwt, fm_index, repeats, simhash, substring_dedup, suffix_dedup
 
 SCHEMA = "doc_id bigint, text string, part int, answers string"
 
@@ -75,6 +75,29 @@ def test_repeated_words(spark, scratch):
     assert {(r.part, r.answers) for r in done} == {(1, "kept")}
 
 
+def test_a_common_line_spreads_over_indexes(spark, scratch, monkeypatch):
+    """Made-up documents share a line shorter than a window, with other text around it; some are copies."""
+    rng = np.random.default_rng(6)
+    text = lambda n: " ".join("".join(map(chr, rng.integers(97, 123, 5))) for _ in range(n))
+    line = text(15)
+    rows = [(i, f"{text(25)} {line} {text(25)}") for i in range(600)]
+    rows += [(600 + i, rows[i][1]) for i in range(0, 600, 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    for index, remove, length in ((column_bwt, lambda folder: suffix_dedup.remove_shared_bytes(docs, folder, 100), 100),
+                                  (fm_index, lambda folder: substring_dedup.remove_repeated_words(docs, folder), 20)):
+        want, limit, whole = sorted(remove(f"{scratch}/{length}").collect()), 100 * length, index.earliest
+
+        def bounded(texts, sizes, *rest, limit=limit, whole=whole):
+            assert sizes.sum() <= 2 * limit
+            return whole(texts, sizes, *rest)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(repeats, "INDEX_SYMBOLS", limit)
+            patch.setattr(index, "earliest", bounded)
+            assert sorted(remove(f"{scratch}/{length}-bounded").collect()) == want
+        assert sum(row.n_removed > 0 for row in want) == 86
+
+
 def test_near_copy_groups(spark, scratch):
     rows = made_up_documents()
     prints = []
