@@ -8,46 +8,53 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chartmart.functions.dates import release_date, release_outcome
 from chartmart.operators.joins import counted_broadcast
-from chartmart.schemas import CHART_PAGE, CORRUPT_COLUMN
+from chartmart.schemas import CHART_PAGE, ITEM
 
 # Gate reasons, in the order the checks run; the first failing check names the rejection.
-REJECT_REASONS = ("malformed", "null_key", "wrong_size", "duplicate_id")
+REJECT_REASONS = ("malformed", "unknown_chart", "null_key", "wrong_size", "duplicate_id")
+
+# A body is parsed as a field of an object that ends with a mark: only a body that is one whole JSON value lets the
+# parser reach the mark, so text after the value or a second value in the same file is noticed.
+WHOLE_BODY = StructType([StructField("page", CHART_PAGE), StructField("end", BooleanType())])
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_payloads(payloads: DataFrame, keep_body: bool = False) -> DataFrame:
     """Parse each body and classify it as 'page', 'error', 'other' or 'unreadable'.
 
     Adds ``doc`` (the parsed page), ``kind``, ``parsed`` (valid JSON object), ``error_status``,
-    ``total`` and ``item_count``.
+    ``total`` and ``item_count``. A body that holds more than one value, or a value and other text, is unreadable.
+    Items count whatever they hold; one that isn't an object has no track.
     """
     body = F.col("body")
-    keys = F.json_object_keys(body)
-    doc = F.from_json(body, CHART_PAGE, {"mode": "PERMISSIVE",
-                                         "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    staged = payloads.select("*", keys.alias("_keys"), doc.alias("doc"))
-    is_object = F.col("_keys").isNotNull()
-    items = F.col("doc.items")
-    has_error = is_object & F.array_contains("_keys", "error")
-    is_page = is_object & ~has_error & items.isNotNull()
-    other_json = (F.json_array_length(body).isNotNull()
-                  | F.get_json_object(body, "$").isNotNull())
+    whole = F.from_json(F.concat(F.lit('{"page":'), body, F.lit(',"end":true}')), WHOLE_BODY, STRICT_JSON)
+    staged = payloads.select("*", F.json_object_keys(body).alias("_keys"), whole.alias("_whole"))
+    one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    valid = F.coalesce(F.col("_whole.end") & one_value, F.lit(False))
+    is_object = valid & F.col("_keys").isNotNull()
+    # The declared schema gives no items at all if one of them isn't an object; those few are read one by one.
+    each = F.transform(F.from_json(F.get_json_object(body, "$.items"), "array<string>"), lambda item: F.from_json(item, ITEM))
+    staged = staged.select("*", valid.alias("_valid"), is_object.alias("_object"),
+                           F.when(is_object, F.coalesce("_whole.page.items", each)).alias("_items"))
+    has_error = F.col("_object") & F.array_contains("_keys", "error")
+    is_page = F.col("_object") & ~has_error & F.col("_items").isNotNull()
     kind = (F.when(has_error, F.lit("error"))
             .when(is_page, F.lit("page"))
-            .when(is_object | other_json, F.lit("other"))
+            .when(F.col("_valid"), F.lit("other"))
             .otherwise(F.lit("unreadable")))
-    out = staged.select(
+    return staged.select(
         *[c for c in payloads.columns if keep_body or c != "body"],
-        F.col("doc"),
+        F.struct(F.col("_items").alias("items")).alias("doc"),
         kind.alias("kind"),
-        is_object.alias("parsed"),
-        F.when(has_error, F.col("doc.error.status")).alias("error_status"),
-        F.when(is_page, F.col("doc.total")).alias("total"),
-        F.when(is_object & items.isNotNull(), F.size(items)).alias("item_count"),
+        F.col("_object").alias("parsed"),
+        F.when(has_error, F.col("_whole.page.error.status")).alias("error_status"),
+        F.when(is_page, F.col("_whole.page.total")).alias("total"),
+        F.size("_items").alias("item_count"),
     )
-    return out
 
 
 def payload_kinds(payloads: DataFrame) -> DataFrame:

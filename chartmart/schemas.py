@@ -12,8 +12,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 ARTIST = StructType([
     StructField("id", StringType()),
     StructField("name", StringType()),
@@ -44,7 +42,6 @@ CHART_PAGE = StructType([
     StructField("items", ArrayType(ITEM)),
     StructField("total", IntegerType()),
     StructField("error", StructType([StructField("status", IntegerType())])),
-    StructField(CORRUPT_COLUMN, StringType()),
 ])
 
 CHART_PAYLOADS = StructType([

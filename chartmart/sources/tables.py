@@ -11,8 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmart.schemas import PLAYS
-
 TABLE_NAMES = ("charts", "chart_payloads", "plays", "listeners")
 
 
@@ -56,7 +54,3 @@ def read_landed_json(spark: SparkSession, landing_root: str) -> DataFrame:
         "source_file",
         "body",
     )
-
-
-def empty_plays(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], PLAYS)

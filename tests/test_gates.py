@@ -33,6 +33,13 @@ def bodies():
         9: page([]),
         10: page(two_artists),
         11: json.dumps([1, 2, 3]),
+        12: page(good()) + " trailing",
+        13: page(good()) + page(good()),                   # two answers in one file
+        14: '{"items": [1, 2, 3], "total": 3}',
+        15: "\n" + json.dumps(json.loads(page(good())), indent=2) + "\n",  # accepted
+        16: "",
+        17: str(json.loads(page(good()))).replace("None", "null").replace("False", "false"),  # quoted by apostrophes
+        18: page([7] + good()),
     }
 
 
@@ -46,16 +53,19 @@ def folder(spark, scratch):
 def test_reject_reasons(spark, folder):
     reasons = {r["payload_id"]: r["reason"] for r in chart_jobs.payload_rejects(spark, folder).collect()}
     assert reasons == {2: "malformed", 3: "malformed", 4: "wrong_size", 6: "duplicate_id", 7: "null_key",
-                       8: "null_key", 9: "wrong_size", 11: "malformed"}
+                       8: "null_key", 9: "wrong_size", 11: "malformed", 12: "malformed", 13: "malformed",
+                       14: "null_key", 16: "malformed", 17: "malformed", 18: "null_key"}
 
 
 def test_kinds_and_counts(spark, folder):
     kinds = {r["payload_id"]: (r["kind"], r["error_status"]) for r in chart_jobs.payload_json_parse(spark, folder).collect()}
     assert kinds[1] == ("page", None) and kinds[2] == ("error", 401) and kinds[3] == ("unreadable", None)
-    assert kinds[11] == ("other", None)
+    assert kinds[11] == ("other", None) and kinds[14] == kinds[15] == kinds[18] == ("page", None)
+    assert {kinds[n] for n in (12, 13, 16, 17)} == {("unreadable", None)}
     scan = {r["payload_id"]: (r["parsed"], r["item_count"]) for r in chart_jobs.payload_scan(spark, folder).collect()}
     assert scan[5] == (True, 4) and scan[9] == (True, 0) and scan[3] == (False, None) and scan[2] == (True, None)
-    assert scan[11] == (False, None)
+    assert scan[11] == scan[12] == scan[13] == scan[16] == (False, None)
+    assert scan[14] == scan[15] == (True, 3) and scan[18] == (True, 4)
 
 
 def test_first_n_and_lead_artist(spark, folder):
@@ -70,7 +80,7 @@ def test_first_n_and_lead_artist(spark, folder):
 
 def test_snapshot_takes_accepted_payloads_only(spark, folder):
     runs = {r["run_date"].day for r in chart_jobs.chart_payload_ingest(spark, folder).select("run_date").distinct().collect()}
-    assert runs == {1, 5, 10}
+    assert runs == {1, 5, 10, 15}
 
 
 def test_release_dates(spark, scratch):
