@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmart.llm import archives, exact_search, graph_search, packing, records, simhash, substring_dedup, suffix_dedup, tokens, toxicity
+from chartmart.llm import archives, exact_dedup, exact_search, fill_middle, graph_search, packing, records, simhash, substring_dedup, suffix_dedup, tokens, toxicity
 from chartmart.llm.common import read_table, sha256_text
 from chartmart.llm.vocabulary import load_vocabulary
 from chartmart.session import fresh_work_dir
@@ -77,3 +77,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn_from_tables(docs, read_table(spark, folder, "labels"))
     return toxicity.score(docs, model).select("doc_id", toxicity.held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
                                               (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents with their middle lines last; digests of the outputs and of the texts rebuilt from them."""
+    done = fill_middle.fill_in_middle(read_table(spark, folder, "documents"), seed=7)
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    return done.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       sha256_text(F.col("output")).alias("output_sha256"), sha256_text(back).alias("restored_sha256"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document among those of equal text, and whether it is the one that stays."""
+    done = exact_dedup.equal_texts(read_table(spark, folder, "documents"), fresh_work_dir(spark, "equal-texts"))
+    return done.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
