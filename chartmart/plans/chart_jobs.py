@@ -17,11 +17,9 @@ from chartmart.operators import payloads as pl
 from chartmart.operators import runs as rn
 from chartmart.operators import songs
 from chartmart.plans.inputs import default_day, raw, snapshots
-from chartmart.plans.store import Commit, TableStore
-from pyspark.sql.types import LongType, StructField, StructType
-
+from chartmart.plans.store import Commit, TableStore, run_together
 from chartmart.operators.generate import hour_grid as grid_of
-from chartmart.schemas import ALBUMS, ARTISTS, REJECTS, STAGED_SNAPSHOT
+from chartmart.schemas import ALBUMS, ARTISTS, REJECTS, RUN_SNAPSHOTS, STAGED_SNAPSHOT
 from chartmart.session import fresh_work_dir
 
 
@@ -96,22 +94,19 @@ def chart_payload_ingest(spark: SparkSession, folder: str, target: str | None =
     """
     t = raw(spark, folder)
     store = TableStore(spark, target or fresh_work_dir(spark, "ingest"))
-    latest = store.latest()
-    commit = (latest or store.empty_commit()).derive()
-    commit.version = (latest.version + 1) if latest else 1
     rejects = pl.payload_rejects(t.chart_payloads, t.charts, keep_body=True).select(*REJECTS.fieldNames())
-    commit.tables["quarantine"] = [store.write(rejects, "quarantine", "ingest", partition_by=["run_date"],
-                                               rebalance=True)]
-    snaps = rn.run_snapshots(t.chart_payloads, t.charts)
-    written = store.write(snaps, "run_snapshots", "ingest", partition_by=["run_date"], rebalance=True)
+    written = run_together({
+        "quarantine": lambda: store.write_dated(rejects, "quarantine", "ingest"),
+        "run_snapshots": lambda: store.write_dated(rn.run_snapshots(t.chart_payloads, t.charts), "run_snapshots", "ingest"),
+    })
     dates = [r["run_date"].isoformat() for r in t.chart_payloads.select("run_date").distinct().collect()]
-    parts = commit.partitions.setdefault("run_snapshots", {})
-    for d in dates:
-        parts[d] = [written]
-    store.publish(commit)
-    schema = StructType(STAGED_SNAPSHOT.fields + [StructField("payload_id", LongType())])
-    out = store.read_partitioned(commit, "run_snapshots", schema)
-    return out.select("chart_id", "run_date", "position", "payload_id", *STAGED_SNAPSHOT.fieldNames()[3:])
+
+    def enter(commit: Commit) -> None:
+        for table, folders in written.items():
+            commit.replace_dates(table, dates, folders)
+
+    return store.read_dated(store.update(enter), "run_snapshots", RUN_SNAPSHOTS).select(
+        "chart_id", "run_date", "position", "payload_id", *STAGED_SNAPSHOT.fieldNames()[3:])
 
 
 def chart_song_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,12 +183,8 @@ def new_artists(spark: SparkSession, folder: str, day: dt.date | None = None) ->
 def _dimension_version(spark: SparkSession, name: str, rows: DataFrame, schema, target: str | None) -> DataFrame:
     """Write a dimension as a new version folder and publish it; earlier versions stay as they are."""
     store = TableStore(spark, target or fresh_work_dir(spark, name))
-    latest = store.latest()
-    commit: Commit = (latest or store.empty_commit()).derive()
-    commit.version = (latest.version + 1) if latest else 1
-    commit.tables[name] = [store.write(rows.select(*schema.fieldNames()), name)]
-    store.publish(commit)
-    return store.read_table(commit, name, schema)
+    written = store.write(rows.select(*schema.fieldNames()), name)
+    return store.read_table(store.update(lambda commit: commit.tables.update({name: [written]})), name, schema)
 
 
 def album_dimension_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -32,13 +32,10 @@ def play_fact_load(spark: SparkSession, folder: str, target: str | None = None)
     """
     t = raw(spark, folder)
     store = TableStore(spark, target or fresh_work_dir(spark, "facts"))
-    latest = store.latest()
-    commit = (latest or store.empty_commit()).derive()
-    commit.version = (latest.version + 1) if latest else 1
-    written = store.write(facts(t).select(*FACT_COLUMNS), "facts", partition_by=["run_date"], rebalance=True)
+    written = store.write_dated(facts(t).select(*FACT_COLUMNS), "facts")
     dates = [row["run_date"].isoformat() for row in t.plays.select("run_date").distinct().collect() if row["run_date"]]
-    commit.partitions.setdefault("facts", {}).update({date: [written] for date in dates})
-    return store.read_partitioned(store.publish(commit), "facts", FACTS).select(*FACT_COLUMNS)
+    commit = store.update(lambda commit: commit.replace_dates("facts", dates, written))
+    return store.read_dated(commit, "facts", FACTS).select(*FACT_COLUMNS)
 
 
 def play_song_lookup(spark: SparkSession, folder: str) -> DataFrame:

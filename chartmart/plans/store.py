@@ -1,54 +1,74 @@
-"""A versioned, append-only table store with atomic publication.
-
-Tables are never changed in place. Every write goes to a new folder, and a mart version is a
-small commit record naming, for each table, the folders that make it up (for the fact table,
-the folders of each run date). A commit is written last, so a reader that follows the newest
-commit sees either all tables of a load or none of them; a stopped job leaves only unreferenced
-folders behind. Commit records are read with Spark, so the store works on any file system
-Spark can write to.
+"""A versioned, append-only table store that several writers can share.
+
+Tables are never changed in place. Every write goes to a new folder, and a version is a small commit record naming,
+for each table, the folders that make it up; large tables have folders of their own for each date. The record is
+written last and all at once, so a reader that follows the newest one sees either all tables of a load or none of them;
+a stopped job leaves only unreferenced folders behind. A version number can be taken once: of two writers that publish
+at the same moment, the second builds its change again on the version of the first.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartmart.sources.files import SharedFiles
+
 COMMITS = "_commits"
+#: Names the folder of one date; the date column itself stays in the files.
+DATE_FOLDER = "day"
 T = TypeVar("T")
 
 
+class VersionTaken(Exception):
+    """Another writer has published this version."""
+
+
 @dataclass
 class Commit:
-    version: int
+    """``tables`` and ``partitions`` name folders; ``marks`` hold how far each input has been applied.
+
+    ``log`` has what each daily load counted, by date.
+    """
+
+    version: int = 0
     tables: dict[str, list[str]] = field(default_factory=dict)
     partitions: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     loaded_dates: list[str] = field(default_factory=list)
     note: str = ""
-    marks: list[str] = field(default_factory=list)
+    marks: dict[str, int] = field(default_factory=dict)
+    log: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def to_json(self) -> str:
-        return json.dumps({"version": self.version, "tables": self.tables, "partitions": self.partitions,
-                           "loaded_dates": sorted(self.loaded_dates), "note": self.note,
-                           "marks": sorted(self.marks)}, sort_keys=True)
+        return json.dumps(asdict(self), sort_keys=True)
 
     @staticmethod
-    def from_json(text: str) -> "Commit":
-        d = json.loads(text)
-        return Commit(d["version"], d.get("tables", {}), d.get("partitions", {}),
-                      d.get("loaded_dates", []), d.get("note", ""), d.get("marks", []))
+    def from_json(text: str) -> Commit:
+        return Commit(**json.loads(text))
+
+    def derive(self) -> Commit:
+        """The next version, which holds the same until it is changed."""
+        following = Commit.from_json(self.to_json())
+        following.version, following.note = self.version + 1, ""
+        return following
+
+    def replace_dates(self, table: str, dates: Iterable[str], written: dict[str, list[str]]) -> None:
+        """Let ``written`` take the place of all that the table holds for ``dates``."""
+        parts, gone = self.partitions.get(table, {}), set(dates)
+        self.partitions[table] = {day: folders for day, folders in parts.items() if day not in gone} | written
 
-    def derive(self) -> "Commit":
-        return Commit(self.version + 1, {k: list(v) for k, v in self.tables.items()},
-                      {k: {p: list(f) for p, f in v.items()} for k, v in self.partitions.items()},
-                      list(self.loaded_dates), marks=list(self.marks))
+    def add_dates(self, table: str, written: dict[str, list[str]]) -> None:
+        parts = self.partitions.setdefault(table, {})
+        for day, folders in written.items():
+            parts[day] = parts.get(day, []) + folders
 
 
 def run_together(writes: dict[str, Callable[[], T]]) -> dict[str, T]:
@@ -62,10 +82,10 @@ def run_together(writes: dict[str, Callable[[], T]]) -> dict[str, T]:
         return {name: write() for name, write in writes.items()}
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         futures = {name: pool.submit(write) for name, write in writes.items()}
-        errors = [f.exception() for f in futures.values()]
-    failed = [e for e in errors if e is not None]
-    if failed:
-        raise failed[0]
+        failed = {name: f.exception() for name, f in futures.items() if f.exception() is not None}
+    for name, error in failed.items():
+        error.add_note(f"while writing {name}")
+        raise error
     return {name: f.result() for name, f in futures.items()}
 
 
@@ -73,46 +93,71 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files = SharedFiles(spark)
+
+    def _record(self, version: int) -> str:
+        return f"{self.root}/{COMMITS}/v{version:08d}.json"
+
+    def versions(self) -> list[int]:
+        names = self.files.names(f"{self.root}/{COMMITS}")
+        return sorted(int(name[1:-5]) for name in names if name.startswith("v") and name.endswith(".json"))
 
-    def _commit_dir(self) -> str:
-        return f"{self.root}/{COMMITS}"
+    def commit(self, version: int) -> Commit:
+        return Commit.from_json(self.files.read_text(self._record(version)))
 
     def commits(self) -> list[Commit]:
-        """All published commits, oldest first (one small record per load)."""
-        try:
-            rows = self.spark.read.text(f"{self._commit_dir()}/*/").collect()
-        except Exception as exc:  # no commit folder yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted((Commit.from_json(r["value"]) for r in rows), key=lambda c: c.version)
+        """All published commits, oldest first. Loads need the newest one only."""
+        return [self.commit(version) for version in self.versions()]
 
     def latest(self) -> Commit | None:
-        found = self.commits()
-        return found[-1] if found else None
+        found = self.versions()
+        return self.commit(found[-1]) if found else None
 
-    def empty_commit(self) -> Commit:
-        return Commit(0)
+    def publish(self, commit: Commit) -> Commit:
+        """Write the commit record; this single write makes the new version visible."""
+        if not self.files.create(self._record(commit.version), commit.to_json()):
+            raise VersionTaken(f"version {commit.version} of {self.root}")
+        return commit
+
+    def update(self, change: Callable[[Commit], bool | None]) -> Commit:
+        """Publish the newest version with ``change`` applied, which writes tables and enters their folders.
+
+        If another writer publishes in the meantime, the change is made again on that version, so neither is lost. A
+        change that returns False publishes nothing.
+        """
+        while True:
+            latest = self.latest()
+            commit = (latest or Commit()).derive()
+            if change(commit) is False:
+                return latest or Commit()
+            try:
+                return self.publish(commit)
+            except VersionTaken:
+                continue
 
     def new_folder(self, table: str, label: str = "") -> str:
         suffix = f"{label}-" if label else ""
         return f"{self.root}/{table}/{suffix}{uuid.uuid4().hex[:16]}"
 
-    def write(self, df: DataFrame, table: str, label: str = "", partition_by: list[str] | None = None,
-              rebalance: bool = False) -> str:
-        """Write ``df`` to a new folder. With ``rebalance``, rows are first shuffled by the
-        partition columns and adaptive execution splits hot values and merges small ones, so a
-        write spanning many partition values makes files of the advisory size instead of one
-        file per task and value."""
+    def write(self, df: DataFrame, table: str, label: str = "") -> str:
         path = self.new_folder(table, label)
-        if rebalance and partition_by:
-            df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_dated(self, df: DataFrame, table: str, label: str = "", column: str = "run_date",
+                    rebalance: bool = True) -> dict[str, list[str]]:
+        """Write ``df`` to a folder for each date that it has, and return these.
+
+        With ``rebalance``, rows are first shuffled by date, and adaptive execution splits hot dates and merges small
+        ones, so a write over many dates makes files of the advisory size instead of one for each task and date.
+        """
+        path, rows = self.new_folder(table, label), df.withColumn(DATE_FOLDER, F.col(column))
+        if rebalance:
+            rows = rows.hint("rebalance", DATE_FOLDER)
+        rows.write.mode("errorifexists").partitionBy(DATE_FOLDER).parquet(path)
+        start = f"{DATE_FOLDER}="
+        return {name.removeprefix(start): [f"{path}/{name}"] for name in self.files.names(path) if name.startswith(start)}
+
     def read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -121,27 +166,9 @@ class TableStore:
     def read_table(self, commit: Commit | None, table: str, schema: StructType) -> DataFrame:
         return self.read(commit.tables.get(table, []) if commit else [], schema)
 
-    def read_partitioned(self, commit: Commit | None, table: str, schema: StructType,
-                         keys: list[str] | None = None, column: str = "run_date") -> DataFrame:
-        """Rows of the listed partitions only. A folder may hold several partitions (a replay
-        writes all dates at once); each folder is read for the partitions that point at it, so
-        a partition replaced later is not read twice. Filters on the partition column prune
-        the folder's directories."""
+    def read_dated(self, commit: Commit | None, table: str, schema: StructType,
+                   dates: Iterable[str] | None = None) -> DataFrame:
+        """All dates of a table, or those listed, as one scan of just their folders."""
         parts = commit.partitions.get(table, {}) if commit else {}
-        chosen = parts if keys is None else {k: v for k, v in parts.items() if k in keys}
-        by_folder: dict[str, list[str]] = {}
-        for key, folders in sorted(chosen.items()):
-            for folder in folders:
-                by_folder.setdefault(folder, []).append(key)
-        result = self.spark.createDataFrame([], schema)
-        for folder, keys_here in sorted(by_folder.items()):
-            part = self.spark.read.schema(schema).parquet(folder).where(
-                F.col(column).cast("string").isin(keys_here))
-            result = result.unionByName(part)
-        return result
-
-    def publish(self, commit: Commit) -> Commit:
-        """Write the commit record; this single write makes the new version visible."""
-        path = f"{self._commit_dir()}/v{commit.version:08d}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([(commit.to_json(),)], "value string").coalesce(1).write.text(path)
-        return commit
+        chosen = parts if dates is None else {day: parts[day] for day in sorted(set(dates)) if day in parts}
+        return self.read([folder for folders in chosen.values() for folder in folders], schema)

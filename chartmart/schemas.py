@@ -118,6 +118,9 @@ STAGED_SNAPSHOT = StructType([
     StructField("album_total_tracks", IntegerType()),
 ])
 
+# Run snapshot as stored for later loads: also which payload it comes from.
+RUN_SNAPSHOTS = StructType(STAGED_SNAPSHOT.fields + [StructField("payload_id", LongType())])
+
 CHART_SONGS = StructType([
     StructField("chart_id", StringType()),
     StructField("song_id", StringType()),
@@ -175,3 +178,7 @@ REJECTS = StructType([
     StructField("source_file", StringType()),
     StructField("body", StringType()),
 ])
+
+# What one daily load read, rejected and added.
+LOAD_COUNTS = ["payloads", "rejected", "runs", "new_songs", "new_albums", "new_artists", "new_hours", "facts", "dropped"]
+LOAD_LOG = StructType([StructField("run_date", DateType())] + [StructField(name, LongType()) for name in LOAD_COUNTS])
