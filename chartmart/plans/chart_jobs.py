@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmart.operators import dimensions as dims
+from chartmart.operators import history
 from chartmart.operators import payloads as pl
 from chartmart.operators import runs as rn
 from chartmart.operators import songs
+from chartmart.operators.forecast import chart_exit_forecast as exit_forecast
 from chartmart.plans.inputs import default_day, raw, snapshots
 from chartmart.plans.store import Commit, TableStore, run_together
 from chartmart.operators.generate import hour_grid as grid_of
@@ -195,6 +197,26 @@ def artist_dimension_load(spark: SparkSession, folder: str, target: str | None =
     return _dimension_version(spark, "artists", dims.artist_dimension(snapshots(raw(spark, folder))), ARTISTS, target)
 
 
+def album_history_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every version of each album's and artist's attributes, in one new version of both tables."""
+    snaps = snapshots(raw(spark, folder))
+    store = TableStore(spark, target or fresh_work_dir(spark, "histories"))
+    histories = {"album_history": history.album_history(snaps), "artist_history": history.artist_history(snaps)}
+    written = run_together({name: lambda name=name, rows=rows: [store.write(rows, name)] for name, rows in histories.items()})
+    commit = store.update(lambda commit: commit.tables.update(written))
+    return store.read_table(commit, "album_history", histories["album_history"].schema)
+
+
+def chart_exit_forecast(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """How likely each song of the latest third of run dates is to leave its chart by the next run.
+
+    The run snapshots are stored first, as learning and forecasting both read them.
+    """
+    store = TableStore(spark, target or fresh_work_dir(spark, "forecast"))
+    snaps = snapshots(raw(spark, folder)).select("chart_id", "run_date", "song_id", "position")
+    return exit_forecast(store.read([store.write(snaps, "run_snapshots")], snaps.schema))
+
+
 def hour_grid(spark: SparkSession, folder: str) -> DataFrame:
     return grid_of(raw(spark, folder).chart_payloads.select("run_date").distinct())
 

@@ -12,6 +12,7 @@ from chartmart.operators import dimensions as dims
 from chartmart.operators import facts as fx
 from chartmart.operators import plays as pp
 from chartmart.operators import reports as rp
+from chartmart.operators import sessions
 from chartmart.operators.audit import assert_clean, mart_integrity
 from chartmart.plans.inputs import facts, load_inputs, raw, snapshots
 from chartmart.plans.mart import Mart, replay, song_lookup_from_chart_songs
@@ -126,6 +127,11 @@ def listener_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return pp.listener_activity_summary(raw(spark, folder).plays)
 
 
+def listener_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's plays, grouped into sessions without a pause of more than 30 minutes."""
+    return sessions.listener_sessions(raw(spark, folder).plays)
+
+
 def play_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return pp.play_dedup(raw(spark, folder).plays)
 
