@@ -1,5 +1,5 @@
 """Readers for the raw inputs: Parquet tables, landed JSON files and JDBC tables."""
 
-from chartmart.sources.tables import RawTables, load_raw_tables, read_landed_json
+from chartmart.sources.tables import RawTables, load_raw_tables
 
-__all__ = ["RawTables", "load_raw_tables", "read_landed_json"]
+__all__ = ["RawTables", "load_raw_tables"]

@@ -24,6 +24,16 @@ class SharedFiles:
         found = [status.getPath().getName() for status in system.listStatus(place)] if system.exists(place) else []
         return sorted(name for name in found if not name.startswith("."))
 
+    def empty_files(self, folder: str) -> list[str]:
+        """Paths of all files below a folder that hold nothing."""
+        system, place = self._at(folder)
+        files, found = system.listFiles(place, True), []
+        while files.hasNext():
+            status = files.next()
+            if status.getLen() == 0:
+                found.append(status.getPath().toString())
+        return found
+
     def read_text(self, path: str) -> str:
         system, place = self._at(path)
         source = system.open(place)

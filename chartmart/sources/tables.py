@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TABLE_NAMES = ("charts", "chart_payloads", "plays", "listeners")
 
@@ -32,25 +31,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_raw_tables(spark: SparkSession, folder: str) -> RawTables:
     return RawTables(**{name: read_table(spark, folder, name) for name in TABLE_NAMES})
-
-
-def read_landed_json(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Read chart responses landed as files ``<root>/chart_id=<id>/run_date=<date>/<name>.json``.
-
-    Each file becomes one payload row shaped like the ``chart_payloads`` table: the whole file
-    text is the body, chart and day come from the folder names, the landing time is the file's
-    modification time and the payload id is a hash of the path.
-    """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "false")
-             .text(landing_root)
-             .select(F.col("value").alias("body"),
-                     F.col("_metadata.file_path").alias("source_file"),
-                     F.col("_metadata.file_modification_time").alias("modified")))
-    return files.select(
-        F.xxhash64("source_file").alias("payload_id"),
-        F.regexp_extract("source_file", r"chart_id=([^/]+)", 1).alias("chart_id"),
-        F.to_date(F.regexp_extract("source_file", r"run_date=([0-9-]+)", 1)).alias("run_date"),
-        F.col("modified").cast("timestamp_ntz").alias("landed_at"),
-        "source_file",
-        "body",
-    )
