@@ -1,7 +1,8 @@
 """Token sequences in length-delimited record files, with an offset index for reads in any order.
 
-A record is an 8-byte length, its masked CRC-32C, the ids and their masked CRC-32C, all little-endian: the
-layout that record readers of training frameworks take. Ids are stored in 2 bytes if the vocabulary allows.
+A record is an 8-byte length, its masked CRC-32C, the payload and its masked CRC-32C, all little-endian: the
+layout that record readers of training frameworks take. A payload is the number of ids in 4 bytes, then the ids, in
+2 bytes each if they all fit, else in 4: its length tells which, so a file can be read without its index.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from chartmart.llm.checksums import frames, payloads
 from chartmart.llm.common import LAST_ID, file_system, slices, stored
 from chartmart.llm.vocabulary import ranked_encoder
 
-INDEX = "doc_id bigint, file string, part int, offset bigint, size int, width int, first bigint, n_tokens bigint"
+INDEX = "doc_id bigint, file string, part int, offset bigint, size int, first bigint, n_tokens bigint"
 READ_AT_ONCE = 8_000_000
 
 
@@ -45,15 +46,15 @@ def write_records(docs: DataFrame, vocabulary: str, end_id: int, folder: str, ke
             for batch in slices(batches, "text"):
                 ids = [np.frombuffer(x + last, "<u4") for x in encode(batch.column("text").to_pylist())]
                 wide = any(x.max() > 65535 for x in ids)
-                framed = frames([x.astype("<u4" if wide else "<u2").tobytes().ljust(4, b"\0") for x in ids])
+                framed = frames([len(x).to_bytes(4, "little") + x.astype("<u4" if wide else "<u2").tobytes() for x in ids])
                 out.write(b"".join(framed))
                 sizes, counts = np.array([*map(len, framed)]), np.array([*map(len, ids)])
                 n, ends, firsts = len(batch), offset + np.cumsum(sizes), first + np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key"), pa.array([name] * n), pa.array([part] * n, pa.int32()),
                      pa.array(ends - sizes), pa.array(sizes, pa.int32()),
-                     pa.array([4 if wide else 2] * n, pa.int32()), pa.array(firsts - counts), pa.array(counts)],
-                    names=["doc_id", "file", "part", "offset", "size", "width", "first", "n_tokens"])
+                     pa.array(firsts - counts), pa.array(counts)],
+                    names=["doc_id", "file", "part", "offset", "size", "first", "n_tokens"])
                 offset, first = int(ends[-1]), int(firsts[-1])
 
     order = F.coalesce(F.col("key"), F.lit(LAST_ID))
@@ -62,6 +63,20 @@ def write_records(docs: DataFrame, vocabulary: str, end_id: int, folder: str, ke
     return stored(ordered.mapInArrow(write, INDEX), folder, "index")
 
 
+def record_ids(payload: bytes) -> np.ndarray:
+    """The ids of a record's payload."""
+    count = int.from_bytes(payload[:4], "little")
+    return np.frombuffer(payload, f"<u{(len(payload) - 4) // max(count, 1) or 2}", count, 4)
+
+
+def read_file(path: str) -> Iterator[np.ndarray]:
+    """The sequences of one record file from front to back, without its index."""
+    system, local = file_system(path)
+    with system.open_input_stream(local) as source:
+        while length := source.read(8):
+            yield record_ids(payloads([length + source.read(int.from_bytes(length, "little") + 8)])[0])
+
+
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Read the records that an index, or any part of one, names: ``doc_id, start, ids binary``.
 
@@ -83,13 +98,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     name, source = file, system.open_input_file(f"{path}/{file}")
                 source.seek(offset)
                 framed.append(source.read(size))
-            ids = [np.frombuffer(x, f"<u{width}")[:n].astype("<u4").tobytes()
-                   for x, width, n in zip(payloads(framed), rows["width"], rows["n_tokens"], strict=True)]
+            ids = [record_ids(payload).astype("<u4").tobytes() for payload in payloads(framed)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), pa.array(ids, pa.binary())],
                                              names=["doc_id", "start", "ids"])
 
     placed = index.join(starts, "file").select(
-        "doc_id", "file", "offset", "size", "width", "n_tokens", (F.col("before") + F.col("first")).alias("start"))
+        "doc_id", "file", "offset", "size", (F.col("before") + F.col("first")).alias("start"))
     return (placed.repartition("file").sortWithinPartitions("file", "offset")
             .mapInArrow(read, "doc_id bigint, start bigint, ids binary"))
 

@@ -23,8 +23,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WORDS = re.compile(f"[^{SPACE}]+")
 SPACED = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-#: Chunks remembered by one Python worker.
-REMEMBERED = 500_000
+#: Chunks that one Python worker remembers before it starts anew, with those at hand that it had before.
+REMEMBERED = 200_000
 #: What byte-level vocabularies merge on its own.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -46,6 +46,7 @@ class Encoder:
         self.drops_space = self.normalizer is not None
         self.words = regex.compile(_split_pattern(spec))
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         self.merged: dict[str, bytes] = {}
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         self.merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in map(_pair, model["merges"])])
@@ -120,9 +121,13 @@ class Encoder:
             parts.append([[part] if part in self.special else self.chunks(part) for part in cut])
         new = set().union(*(chunks for cut in parts for chunks in cut)) - self.known.keys() - self.special.keys()
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, self.merged = {}, {}
+            self.before, self.known = self.known, {}
             new = set().union(*(chunks for cut in parts for chunks in cut)) - self.special.keys()
-        self.learn(new)
+        if len(self.merged) > REMEMBERED:
+            self.merged = {}
+        again = new & self.before.keys()
+        self.known.update(zip(again, map(self.before.__getitem__, again), strict=True))
+        self.learn(new - again)
         self.known |= self.special
         get = self.known.__getitem__
         out = [b"".join([b"".join(map(get, chunks)) for chunks in cut]) for cut in parts]

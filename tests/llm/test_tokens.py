@@ -41,6 +41,9 @@ def test_records_read_back_in_order(spark, rows, scratch):
         want = np.array([*encoded("word_bpe_49k.json", text), 2], "<u4").tobytes()
         assert (at, doc_id, ids) == (start, want_id, want)
         start += len(want) // 4
+    files = sorted({(r.part, r.file) for r in index.collect()})
+    plain = [ids.astype("<u4").tobytes() for _, file in files for ids in records.read_file(f"{scratch}/work/{file}")]
+    assert plain == [ids for _, _, ids in done]
 
 
 def test_packed_sequences_have_no_gap(spark, rows, scratch):
