@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chartmart.operators import dimensions as dims
 from chartmart.operators import facts as fx
 from chartmart.operators import plays as pp
+from chartmart.operators import reach
 from chartmart.operators import reports as rp
 from chartmart.operators import sessions
 from chartmart.operators.audit import assert_clean, mart_integrity
@@ -39,6 +40,19 @@ def play_fact_load(spark: SparkSession, folder: str, target: str | None = None)
     return store.read_dated(commit, "facts", FACTS).select(*FACT_COLUMNS)
 
 
+def song_reach_rolling(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Listeners that each song reached over the past 7 and 28 days, estimated from stored summaries.
+
+    Summaries of dates that ``target`` has already are replaced.
+    """
+    t = raw(spark, folder)
+    store = TableStore(spark, target or fresh_work_dir(spark, "reach"))
+    written = store.write_dated(reach.listener_summaries(facts(t)), "listener_summaries")
+    dates = [row["run_date"].isoformat() for row in t.plays.select("run_date").distinct().collect()]
+    commit = store.update(lambda commit: commit.replace_dates("listener_summaries", dates, written))
+    return reach.rolling_reach(store.read_dated(commit, "listener_summaries", reach.SUMMARIES))
+
+
 def play_song_lookup(spark: SparkSession, folder: str) -> DataFrame:
     t, lookup, bound = _lookup(spark, folder)
     return fx.play_song_lookup(t.plays, lookup, bound)
