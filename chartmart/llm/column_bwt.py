@@ -43,7 +43,7 @@ def build(texts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _by_symbol(transform: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All rows by the symbol that comes before their suffix, and the place of each row among them."""
-    order = np.argsort(transform.astype(np.uint16), kind="stable")  # 16 bits are sorted by counting
+    order = np.argsort(transform, kind="stable")  # single bytes are sorted by counting
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order), dtype=np.int32)
     return order, place
@@ -92,8 +92,8 @@ def earliest(texts: np.ndarray, sizes: np.ndarray, first: np.ndarray, step: int,
     rows, strings, starts = suffix_rows(transform, sizes, length)
     places = np.full(len(transform), np.iinfo(np.int64).max)
     places[rows] = first[strings] + starts * step
-    groups = np.flatnonzero(common < length)
-    least = np.minimum.reduceat(places, groups)
+    opens = common < length
+    least = np.minimum.reduceat(places, np.flatnonzero(opens))
     out = np.zeros((len(sizes), int(sizes.max()) - length + 1), np.int64)
-    out[strings, starts] = least[np.searchsorted(groups, rows, "right") - 1]
+    out[strings, starts] = least[(np.cumsum(opens) - 1)[rows]]
     return out
