@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmart.functions.dates import hour_key, hour_key_parts
+from chartmart.functions.dates import day_start, hour_key, hour_key_parts, plus_hours
 
 ALBUM_ATTRIBUTES = ["album_name", "album_release_date", "album_total_tracks"]
 ARTIST_ATTRIBUTES = ["artist_name"]
@@ -81,3 +81,15 @@ def hour_rows(date_ids: DataFrame) -> DataFrame:
 def hour_dimension(plays: DataFrame) -> DataFrame:
     """One row per clock hour with a play; the key sorts in time order."""
     return hour_rows(play_hours(plays))
+
+
+def listener_dimension(plays: DataFrame, charted: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Listeners who played a song of the day's charts within the day, with the first date on which they did.
+
+    ``charted`` has one row for each run date and song. The day's last midnight counts; late plays don't.
+    """
+    start = day_start(F.col("run_date"))
+    in_day = F.col("played_at").between(start, plus_hours(start, F.lit(24)))
+    first = plays.where(in_day & F.col("user_id").isNotNull()).join(charted, ["run_date", "song_id"], "left_semi").groupBy("user_id").agg(
+        F.min("run_date").alias("valid_from"))
+    return listeners.distinct().join(first, "user_id")

@@ -15,10 +15,11 @@ from chartmart.operators import reach
 from chartmart.operators import reports as rp
 from chartmart.operators import sessions
 from chartmart.operators.audit import assert_clean, mart_integrity
+from chartmart.operators.joins import bounded_broadcast
 from chartmart.plans.inputs import facts, load_inputs, raw, snapshots
 from chartmart.plans.mart import Mart, replay, song_lookup_from_chart_songs
-from chartmart.plans.store import TableStore
-from chartmart.schemas import FACT_COLUMNS, FACTS
+from chartmart.plans.store import Commit, TableStore
+from chartmart.schemas import FACT_COLUMNS, FACTS, LISTENER_DIMENSION
 from chartmart.session import fresh_work_dir
 
 
@@ -158,6 +159,21 @@ def listener_id_scan(spark: SparkSession, folder: str) -> DataFrame:
     return pp.listener_ids(raw(spark, folder).listeners)
 
 
+def listener_dimension_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Add listeners of charted songs that the dimension in ``target`` lacks; rows that it has stay as they are."""
+    t = raw(spark, folder)
+    charted = snapshots(t).select("run_date", "song_id").distinct()
+    found = dims.listener_dimension(t.plays, bounded_broadcast(charted, fx.snapshot_row_bound(t.chart_payloads, t.charts)), t.listeners)
+    store = TableStore(spark, target or fresh_work_dir(spark, "listeners"))
+
+    def add(commit: Commit) -> None:
+        new = dims.insert_new(store.read_table(commit, "listeners", LISTENER_DIMENSION), found, "user_id")
+        written = store.write(new.select(*LISTENER_DIMENSION.fieldNames()), "listeners")
+        commit.tables["listeners"] = [*commit.tables.get("listeners", []), written]
+
+    return store.read_table(store.update(add), "listeners", LISTENER_DIMENSION)
+
+
 def hour_dimension_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     from chartmart.plans.chart_jobs import _dimension_version
     from chartmart.schemas import HOURS

@@ -151,6 +151,8 @@ ARTISTS = StructType([
     StructField("valid_from", DateType()),
 ])
 
+LISTENER_DIMENSION = StructType([StructField(f.name, f.dataType) for f in LISTENERS] + [StructField("valid_from", DateType())])
+
 HOURS = StructType([
     StructField("date_id", LongType()),
     StructField("year", IntegerType()),
