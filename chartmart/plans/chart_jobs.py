@@ -18,6 +18,7 @@ from chartmart.operators import payloads as pl
 from chartmart.operators import runs as rn
 from chartmart.operators import songs
 from chartmart.operators.forecast import chart_exit_forecast as exit_forecast
+from chartmart.operators.profile import response_fields
 from chartmart.plans.inputs import default_day, raw, snapshots
 from chartmart.plans.store import Commit, TableStore, run_together
 from chartmart.operators.generate import hour_grid as grid_of
@@ -29,6 +30,11 @@ def payload_scan(spark: SparkSession, folder: str) -> DataFrame:
     return pl.payload_scan(raw(spark, folder).chart_payloads)
 
 
+def response_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the raw responses by path and type."""
+    return response_fields(raw(spark, folder).chart_payloads)
+
+
 def payload_json_parse(spark: SparkSession, folder: str) -> DataFrame:
     return pl.payload_kinds(raw(spark, folder).chart_payloads)
 

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from chartmart.operators.profile import response_fields
 from chartmart.plans import chart_jobs
 from tests.conftest import at, day, page, track, write_tables
 
@@ -93,3 +94,12 @@ def test_release_dates(spark, scratch):
            .selectExpr("raw_release_date", "CAST(release_date AS STRING) AS d").collect()}
     assert got == {"2022-05-20": "2022-05-20", "1985": "1985-01-01", "1985-09": None, "": None, None: None,
                    "abcd": None, "2023-02-29": None, "23-05-2019": None, " 1985": None, "0000": "0000-01-01"}
+
+
+def test_fields_of_responses(spark):
+    bodies = [(day(2), '{"a": [1, 2.5, "x", [], {"b": null}], "\\u00e9": {"b": true}, "a.c": {}}'), (day(1), '\n{"a": []}\n'),
+              (day(3), '{"a": 1} x'), (day(3), "[1]"), (day(3), ""), (day(3), '{"a": NaN}'), (day(3), '{"a"')]
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in response_fields(spark.createDataFrame(bodies, "run_date date, body string")).collect()}
+    once = (1, 1, day(2), day(2))
+    assert got == {("a", "array"): (2, 2, day(1), day(2)), ("a[]", "number"): (1, 2, day(2), day(2)), ("a[]", "string"): once, ("a[]", "array"): once,
+                   ("a[]", "object"): once, ("a[].b", "null"): once, ("é", "object"): once, ("é.b", "boolean"): once, ("a.c", "object"): once}
