@@ -22,6 +22,8 @@ RECORD = "page_id bigint, url string, payload_bytes bigint, payload_digest strin
 RUN = 100_000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SUFFIX = b"\r\n\r\n"
+#: Records can be dated from the year 1 to 9999; times beyond get the nearest second.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def url_key(url: str) -> str:
@@ -38,7 +40,7 @@ def record(page_id: int | None, url: str, seconds: int, payload: bytes, digest:
     """One compressed record. A revisit keeps the head of the response, so the full payload's size, not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if first is None else http
-    time = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
+    time = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=min(max(seconds, FIRST_SECOND), LAST_SECOND))
     head = ["WARC/1.1", f"WARC-Type: {'response' if first is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
             f"WARC-Date: {time.isoformat()}Z", f"WARC-Target-URI: {quote(url, safe='%/:?#[]@!$&()*+,;=')}",
             f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
@@ -105,8 +107,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, time: st
     """Write a WARC record for each page and return the captures in the global order of URL key, time and id.
 
     Of equal payloads of ``least_bytes`` or more, the page with the smallest id is the response; others revisit it.
-    ``time`` names a column of capture times in seconds; without one, ids stand for the order of captures, as seconds
-    from 1970. Null pages have an empty payload, null URLs are empty. Rows that repeat the smallest id are responses
+    ``time`` names a column of capture times in seconds; without one, ids stand for the order of captures, and
+    all records are dated 1970. Null pages have an empty payload, null URLs are empty. Rows that repeat the smallest id are responses
     too; a null id is never the smallest. Each task writes an archive and sorted runs of captures; a task that runs
     again writes a new archive, and captures name those of finished tasks. Other columns are left out.
     """
@@ -126,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, time: st
                 for row in batch.to_pylist():
                     payload = row["html"].encode()
                     first = None if row["first"] == row["page_id"] else row["first"]
-                    packed = record(row["page_id"], row["url"], row["seconds"], payload, sha1(payload), first)
+                    packed = record(row["page_id"], row["url"], row["seconds"] if time else 0, payload, sha1(payload), first)
                     out.write(packed)
                     run.append((url_key(row["url"]), row["seconds"], row["page_id"], name, offset, len(packed)))
                     offset += len(packed)

@@ -26,11 +26,15 @@ def test_searches_match_all_products(spark):
 
 
 def test_archives_hold_equal_payloads_once(spark, scratch):
-    rows = [(5, "http://b.example/x", "same"), (3, "http://a.example/", "same"), (4, None, None), (9, "http://a.example/", ""), (7, "é\r\n", "own é")]
+    rows = [(5, "http://b.example/x", "same"), (3, "http://a.example/", "same"), (4, None, None), (9, "http://a.example/", ""), (7, "é\r\n", "own é"),
+            (2**60, "http://a.example/", "far"), (-(2**60), "http://a.example/", "early")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     captures = archives.write_archives(pages, scratch + "/work")
     done = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in archives.read_archives(captures, scratch + "/work").collect()}
-    assert done == {5: (4, "revisit", 3), 3: (4, "response", None), 4: (0, "response", None), 9: (0, "revisit", 4), 7: (6, "response", None)}
+    assert done == {5: (4, "revisit", 3), 3: (4, "response", None), 4: (0, "response", None), 9: (0, "revisit", 4), 7: (6, "response", None),
+                    2**60: (3, "response", None), -(2**60): (5, "response", None)}
+    timed = archives.write_archives(pages.withColumn("at", F.col("page_id")), scratch + "/timed", time="at")
+    assert archives.read_archives(timed, scratch + "/timed").count() == len(rows)
 
 
 def test_loser_tree_merges_runs():
