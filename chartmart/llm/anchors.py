@@ -43,8 +43,8 @@ def segments(symbols: np.ndarray, ends: np.ndarray, length: int, power: int, ins
     """The first window, the number of windows and the key of each segment; with ``inside``, whether it may repeat itself.
 
     ``symbols`` holds bytes, or 64-bit hashes of other symbols, of several sequences, which end at ``ends``. No
-    window crosses an end. A segment has at most ``length`` windows. Two of them can only be equal if the gram that
-    gives the key stands in the segment more than once.
+    window crosses an end. A segment has at most as many windows as there are with one gram in common. Two of them can
+    only be equal if the gram that gives the key stands in the segment more than once.
     """
     starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
     cut = np.zeros(len(symbols) + 1, np.int32)
@@ -64,11 +64,11 @@ def segments(symbols: np.ndarray, ends: np.ndarray, length: int, power: int, ins
         runs = np.flatnonzero(first)
         counts = np.diff(np.append(runs, len(keys)))
         runs, counts = runs[starting[runs]], counts[starting[runs]]
-        pieces = -(-counts // length)
+        pieces = -(-counts // width)
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        left = np.repeat(counts, pieces) - nth * length
-        runs = np.repeat(runs, pieces) + nth * length
-        counts = np.minimum(left, length)
+        left = np.repeat(counts, pieces) - nth * width
+        runs = np.repeat(runs, pieces) + nth * width
+        counts = np.minimum(left, width)
         times = np.zeros(len(runs), np.int64)
         if inside:
             stands = np.append(0, np.cumsum(grams[: len(keys)] == keys))

@@ -7,6 +7,8 @@ prefixes are two byte sequences that a round reads from front to back and writes
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 
 #: Stands for the end of a string. No UTF-8 text has this byte.
 END = 255
@@ -43,7 +45,8 @@ def build(texts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _by_symbol(transform: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All rows by the symbol that comes before their suffix, and the place of each row among them."""
-    order = np.argsort(transform, kind="stable")  # single bytes are sorted by counting
+    order = pa.compute.array_sort_indices(pa.array(transform)).to_numpy()  # keeps ties in order; sorts bytes by counting
+    order = order.view(np.int64)
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order), dtype=np.int32)
     return order, place

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -187,23 +188,33 @@ def _by_shard(batch: pa.RecordBatch, i: int, symbols: np.ndarray, starts: np.nda
         heads, own = np.zeros(len(first), HEAD), places[chosen]
         heads["size"], heads["key"] = sizes[chosen][first], values[chosen][first] & np.uint64(0x7FFFFFFF)
         own["text"] = which
-        columns["texts"].append(rows[first][np.arange(rows.shape[1]) < heads["size"][:, None]].tobytes())
-        columns["heads"].append(heads.tobytes())
-        columns["places"].append(own.tobytes())
+        columns["texts"].append(zstandard.compress(rows[first][np.arange(rows.shape[1]) < heads["size"][:, None]].tobytes(), 1))
+        columns["heads"].append(_packed(heads))
+        columns["places"].append(_packed(own))
     yield _rows_of(batch, i, {"shard": pa.array(found, pa.int32())},
                    {name: pa.array(values, pa.binary()) for name, values in columns.items()})
 
 
+def _packed(records: np.ndarray) -> bytes:
+    """Records compressed with their first bytes side by side, then their second, and so on, as these vary least."""
+    return zstandard.compress(records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(blob: bytes, kind: np.dtype) -> bytes:
+    return np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(kind.itemsize, -1).T.tobytes()
+
+
 def _joined(column: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """All records of a column of blobs, and the row of each."""
-    blobs = column.to_pylist()
+    """All records of a column of packed blobs, and the row of each."""
+    blobs = [_unpacked(blob, kind) for blob in column.to_pylist()]
     return (np.frombuffer(b"".join(blobs), kind),
             np.repeat(np.arange(len(blobs)), [len(blob) // kind.itemsize for blob in blobs]))
 
 
 def _index_runner(windows: Windows) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
-        symbols = _joined(table.column("texts"), np.dtype(windows.symbol))[0]
+        texts = b"".join(zstandard.decompress(blob) for blob in table.column("texts").to_pylist())
+        symbols = np.frombuffer(texts, windows.symbol)
         heads, head_rows = _joined(table.column("heads"), HEAD)
         places, place_rows = _joined(table.column("places"), PLACE)
         sizes = heads["size"].astype(np.int64)
