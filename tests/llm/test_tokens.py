@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from chartmart.llm import packing, records, tokens
+from chartmart.llm.segment_tree import Merges, merge_words
 from chartmart.llm.vocabulary import load_vocabulary
 
 
@@ -32,6 +33,32 @@ def test_ids_and_decoded_text(spark, rows):
         (i, ids, tokenizer.decode(ids, skip_special_tokens=False)) for i, ids in want)
 
 
+def test_long_words_merge_as_one_pair_at_a_time():
+    rng = np.random.default_rng(2)
+    for turn in range(12):
+        pairs = {(int(a), int(b)): 0 for a, b in rng.integers(0, 3 + turn, (12, 2))}
+        ranked = [(a, b, 3 + i) for i, (a, b) in enumerate(pairs)]
+        rng.shuffle(ranked)  # so that a merge may make a pair of lower rank
+        ranks = {(a, b): (rank, made) for rank, (a, b, made) in enumerate(ranked)}
+        words = rng.integers(0, 3, (5, 90))
+        merged = merge_words(words, Merges([tuple(map(int, row)) for row in ranked]))
+        for word, found in zip(words.tolist(), merged, strict=True):
+            while True:
+                options = [(ranks[pair][0], i) for i, pair in enumerate(zip(word, word[1:])) if pair in ranks]
+                if not options:
+                    break
+                i = min(options)[1]
+                word[i : i + 2] = [ranks[word[i], word[i + 1]][1]]
+            assert found[found >= 0].tolist() == word
+
+
+def test_very_long_word():
+    letters = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz"), 200_000)
+    text = "".join(letters)
+    assert np.frombuffer(tokens.encoder(load_vocabulary("word_bpe_49k.json"))([text])[0], "<u4").tolist() == encoded(
+        "word_bpe_49k.json", text)
+
+
 def test_records_read_back_in_order(spark, rows, scratch):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, file string")
     index = records.write_records(docs, load_vocabulary("word_bpe_49k.json"), 2, scratch + "/work")
