@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Partial lists that one merge takes.
 FAN_IN = 16
+#: Queries whose partial lists meet in one merge, on average.
+MERGED_QUERIES = 4096
 #: A small table is dealt to all task slots in shards of this size at least.
 LEAST_SHARD = 250
 
@@ -58,7 +60,7 @@ def search_shards(rows: DataFrame, shard_rows: int, query_rows: int, search: Cal
 
     lists = asked.groupBy("part", "block").cogroup(candidates.groupBy("part", "block")).applyInArrow(
         run, f"query bigint, part int, ids array<bigint>, scores array<{score}>")
-    return merge_lists(lists, count, shards, score)
+    return merge_lists(lists, count, shards, score, queries)
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -86,7 +88,7 @@ def best(scores: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, n
     return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
 
-def merge_lists(partial: DataFrame, count: int, parts: int, score: str) -> DataFrame:
+def merge_lists(partial: DataFrame, count: int, parts: int, score: str, queries: int) -> DataFrame:
     """Merge lists ``query, part, ids, scores`` of numbered parts, some parts at a time, until each query has one."""
 
     def merge(table: pa.Table) -> pa.Table:
@@ -101,8 +103,9 @@ def merge_lists(partial: DataFrame, count: int, parts: int, score: str) -> DataF
                          "ids": pa.ListArray.from_arrays(bounds, pa.array(ids[kept])),
                          "scores": pa.ListArray.from_arrays(bounds, pa.array(scores[kept]))})
 
+    groups = -(-queries // MERGED_QUERIES) or 1
     while parts > 1:
-        partial = partial.groupBy(F.floor(F.col("part") / FAN_IN), F.pmod(F.hash("query"), F.lit(64))).applyInArrow(
+        partial = partial.groupBy(F.floor(F.col("part") / FAN_IN), F.pmod(F.xxhash64("query"), F.lit(groups))).applyInArrow(
             merge, f"query bigint, part int, ids array<bigint>, scores array<{score}>")
         parts = -(-parts // FAN_IN)
     return partial
