@@ -28,14 +28,14 @@ def late_play_report(plays: DataFrame) -> DataFrame:
 def listener_activity_summary(plays: DataFrame) -> DataFrame:
     """Per listener: distinct play ids, distinct songs, first and last play time.
 
-    Re-deliveries share a play_id, so counting distinct ids removes them without a separate
-    de-duplication shuffle.
+    Re-deliveries share a play_id and its song, so plays are first counted for each song. Two distinct counts in one
+    aggregate would hold every play twice in memory.
     """
-    return plays.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count_distinct("play_id").alias("plays"),
-        F.count_distinct("song_id").alias("songs"),
-        F.min("played_at").alias("first_played_at"),
-        F.max("played_at").alias("last_played_at"))
+    songs = plays.where(F.col("user_id").isNotNull()).groupBy("user_id", "song_id").agg(
+        F.count_distinct("play_id").alias("plays"), F.min("played_at").alias("first"), F.max("played_at").alias("last"))
+    return songs.groupBy("user_id").agg(
+        F.sum("plays").alias("plays"), F.count("song_id").alias("songs"),
+        F.min("first").alias("first_played_at"), F.max("last").alias("last_played_at"))
 
 
 def listener_ids(listeners: DataFrame) -> DataFrame:

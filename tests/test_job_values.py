@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from chartmart.operators import facts as fx
 from chartmart.operators.audit import MartIntegrityError
 from chartmart.operators.joins import BROADCAST_MAX_ROWS
+from chartmart.operators.plays import listener_activity_summary
 from chartmart.plans import chart_jobs, load_jobs, play_jobs
 from chartmart.plans.mart import Mart
+from chartmart.schemas import PLAYS as PLAY_SCHEMA
 from tests.conftest import at, day, write_tables
 from tests.test_scenario import CHART, PLAYS, scenario_payloads
 
@@ -89,3 +91,11 @@ def test_a_long_history_of_few_songs_is_broadcast(spark):
     assert [row.play_id for row in facts.collect()] == [1]
     drops = fx.dropped_plays(plays, lookup, None, hot_rows=1)  # without a bound the join shuffles
     assert [(row.play_id, row.reason) for row in drops.collect()] == [(2, "null_song")]
+
+
+def test_listener_activity_reads_each_play_once(spark):
+    plays = [(1, 7, "a", at(1, 1), day(1)), (1, 7, "a", at(1, 1), day(1)), (2, 7, "a", None, day(1)), (3, 7, None, at(1, 3), day(2)),
+             (4, 7, "b", at(1, 2), day(2)), (5, None, "b", at(1, 2), day(2)), (6, 8, None, None, day(2))]
+    summary = listener_activity_summary(spark.createDataFrame(plays, PLAY_SCHEMA))
+    assert {tuple(r) for r in summary.collect()} == {(7, 4, 2, at(1, 1), at(1, 3)), (8, 1, 0, None, None)}
+    assert "Expand" not in summary._jdf.queryExecution().executedPlan().toString()  # it would hold copies of each play
