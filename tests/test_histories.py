@@ -76,3 +76,8 @@ def test_forecast_without_a_past(spark):
     snaps = spark.createDataFrame([("c", day(1), "a", 1)], "chart_id string, run_date date, song_id string, position int")
     assert [r.exit_probability for r in chart_exit_forecast(snaps).collect()] == [pytest.approx(0.2)]
     assert chart_exit_forecast(snaps.limit(0)).count() == 0
+
+
+def test_plays_travel_once_for_sessions(spark):
+    plan = listener_sessions(spark.createDataFrame([(1, 7, "a", at(1, 1), day(1))], PLAYS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan  # the plays, then their pieces
