@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmart.llm.common import file_system, slices, stored
+from chartmart.llm.common import slices, stored
+from chartmart.sources.files import file_system
 
 CAPTURE = "url_key string, seconds bigint, page_id bigint, file string, offset bigint, size bigint"
 RECORD = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"

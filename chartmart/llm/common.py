@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +33,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch.slice(start)
 
 
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds a path or URI of a shared folder, and the path in it."""
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
-
-
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a result to a shared work folder and read it back, so that later steps never compute it again."""
     df.write.parquet(f"{folder}/{name}")

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmart.llm.checksums import frames, payloads
-from chartmart.llm.common import LAST_ID, file_system, slices, stored
+from chartmart.llm.common import LAST_ID, slices, stored
 from chartmart.llm.vocabulary import ranked_encoder
+from chartmart.sources.files import file_system
 
 INDEX = "doc_id bigint, file string, part int, offset bigint, size int, first bigint, n_tokens bigint"
 READ_AT_ONCE = 8_000_000

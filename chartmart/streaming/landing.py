@@ -12,7 +12,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from chartmart.plans.store import Commit, TableStore
 from chartmart.schemas import CHART_PAYLOADS
-from chartmart.sources.files import SharedFiles
+from chartmart.session import few_listing_tasks
+from chartmart.sources.files import empty_files
 from chartmart.streaming.sources import run_available
 
 FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -55,14 +56,14 @@ def ingest_responses(spark: SparkSession, folder: str, target: str, files_per_ba
         store.update(change)
 
     stream = response_files(spark, folder, files_per_batch)
-    run_available(stream.writeStream.foreachBatch(lambda files, batch: add(payload_rows(files), "batch", batch)), f"{target}/checkpoint")
-    empty = [(path, None, 0, b"") for path in SharedFiles(spark).empty_files(folder) if path.endswith(".json")]
-    if empty:
-        known = stored_payloads(store).where("bytes = 0").select("source_file")
-        new = payload_rows(spark.createDataFrame(empty, FILES)).join(known, "source_file", "left_anti").select(*STORED.fieldNames())
-        if not new.isEmpty():
-            latest = store.latest()
-            add(new, "empty", (latest.marks.get("empty", -1) if latest else -1) + 1)
+    with few_listing_tasks(spark):
+        run_available(stream.writeStream.foreachBatch(lambda files, batch: add(payload_rows(files), "batch", batch)), f"{target}/checkpoint")
+    empty = empty_files(spark, folder).where(F.col("path").endswith(".json")).select("path", F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content"))
+    known = stored_payloads(store).where("bytes = 0").select("source_file")
+    new = payload_rows(empty).join(known, "source_file", "left_anti").select(*STORED.fieldNames())
+    if not new.isEmpty():
+        latest = store.latest()
+        add(new, "empty", (latest.marks.get("empty", -1) if latest else -1) + 1)
     return store
 
 

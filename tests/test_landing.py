@@ -2,6 +2,8 @@
 
 import os
 
+from chartmart.session import few_listing_tasks
+from chartmart.sources.files import empty_files
 from chartmart.streaming.landing import ingest_responses, stored_payloads
 from tests.conftest import at, day
 
@@ -29,3 +31,28 @@ def test_files_are_read_once(spark, scratch):
         r = rows[number]
         assert (r.body, r.bytes, r.chart_id, r.run_date) == (body, len(body.encode()), f"Ab{number % 2}", day(1 + number % 3))
         assert r.landed_at == at(4, 0).replace(second=number, microsecond=9)
+
+
+def test_empty_files_are_listed_by_tasks(spark, scratch):
+    for name in ("a/b/empty.json", "a/full.json", "c d=é/empty.txt", "empty.json"):
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write("{}" if "full" in name else "")
+    found = empty_files(spark, scratch)
+    assert sorted(r.path for r in found.collect()) == [f"file:{scratch}/{name}" for name in ("a/b/empty.json", "c d=é/empty.txt", "empty.json")]
+    assert empty_files(spark, scratch + "/none").count() == 0
+
+
+def test_many_files_are_listed_by_few_tasks(spark, scratch):
+    sc, count = spark.sparkContext, 6 * spark.sparkContext.defaultParallelism + 40
+    for number in range(count):
+        with open(f"{scratch}/{number}.json", "w") as file:
+            file.write("{}")
+    sc.setJobGroup(scratch, "listing")
+    with few_listing_tasks(spark):
+        files = spark.read.format("binaryFile").load([f"{scratch}/{number}.json" for number in range(count)])
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(scratch) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(stage).numTasks <= 4 * sc.defaultParallelism for stage in stages)
+    assert files.count() == count
