@@ -25,8 +25,10 @@ def build(texts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     rows = active.copy()  # of the suffix that was put in last
     transform, common = texts[active, sizes - 1], np.zeros(strings, np.uint8)
     taken = 1
+    numbers = np.arange(strings + int(sizes.sum()), dtype=np.int32)
+    places = np.empty_like(numbers)  # written anew by each round
     while len(active):
-        order, place = _by_symbol(transform)
+        order, place = _by_symbol(transform, numbers, places)
         at = place[rows]
         new = strings + at
         sharing = _shared(transform, common, order, at)
@@ -43,12 +45,14 @@ def build(texts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return transform, common
 
 
-def _by_symbol(transform: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All rows by the symbol that comes before their suffix, and the place of each row among them."""
+def _by_symbol(transform: np.ndarray, numbers: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All rows by the symbol that comes before their suffix, and the place of each row among them, written to ``place``.
+
+    ``numbers`` counts up from 0.
+    """
     order = pa.compute.array_sort_indices(pa.array(transform)).to_numpy()  # keeps ties in order; sorts bytes by counting
     order = order.view(np.int64)
-    place = np.empty(len(order), np.int32)
-    place[order] = np.arange(len(order), dtype=np.int32)
+    place[order] = numbers[: len(order)]
     return order, place
 
 
@@ -74,7 +78,8 @@ def _shared(transform: np.ndarray, common: np.ndarray, order: np.ndarray, at: np
 
 def suffix_rows(transform: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, string and first symbol of every suffix with ``length`` symbols at least, by walks from the strings' ends."""
-    place = _by_symbol(transform)[1]
+    numbers = np.arange(len(transform), dtype=np.int32)
+    place = _by_symbol(transform, numbers, np.empty_like(numbers))[1]
     strings = np.arange(len(sizes))
     rows, found = strings, []
     for taken in range(1, int(sizes.max()) + 1):

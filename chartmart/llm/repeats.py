@@ -26,6 +26,11 @@ from chartmart.llm.common import LAST_ID, stored
 
 #: Blocks whose keys or segments meet in one group, on average.
 BLOCKS_A_GROUP = 8
+#: Blocks whose keys meet in one bucket, once there are many buckets: keys are small, and each block writes to every bucket.
+BLOCKS_A_BUCKET = 64
+MANY_BUCKETS = 64
+#: Segments that a block compares at once.
+COMPARED = 8_000
 #: Symbols that one index takes.
 INDEX_SYMBOLS = 1_500_000
 PLACE = np.dtype([("id", "<i8"), ("row", "<i4"), ("start", "<i4"), ("text", "<i4")])
@@ -61,11 +66,12 @@ def cut_repeats(docs: DataFrame, windows: Windows, cut: Callable[[pa.RecordBatch
     ``cut`` returns record batches of ``schema``. Work tables go to ``folder``.
     """
     blocks = write_blocks(docs, folder, text)
-    groups = -(-blocks.count() // BLOCKS_A_GROUP) or 1
-    hashes = blocks.mapInArrow(_key_sender(windows, groups, text), "bucket int, part int, block int, keys binary")
+    count = blocks.count()
+    groups, buckets = -(-count // BLOCKS_A_GROUP) or 1, key_buckets(count)
+    hashes = blocks.mapInArrow(_key_sender(windows, buckets, text), "bucket int, part int, block int, keys binary")
     shared = hashes.groupBy("bucket").applyInArrow(_shared_keys, "bucket int, part int, block int, shared binary")
     asked = with_answers(blocks, shared).mapInArrow(
-        _segment_sender(windows, groups, key, text), "shard int, part int, block int, texts binary, heads binary, places binary")
+        _segment_sender(windows, buckets, groups, key, text), "shard int, part int, block int, texts binary, heads binary, places binary")
     repeated = asked.groupBy("shard").applyInArrow(_index_runner(windows), "part int, block int, runs binary")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,6 +82,11 @@ def cut_repeats(docs: DataFrame, windows: Windows, cut: Callable[[pa.RecordBatch
     return with_answers(blocks, stored(repeated, folder, "repeats")).mapInArrow(finish, schema)
 
 
+def key_buckets(blocks: int) -> int:
+    """Buckets that keys are dealt to."""
+    return max(1, min(-(-blocks // BLOCKS_A_GROUP), max(MANY_BUCKETS, -(-blocks // BLOCKS_A_BUCKET))))
+
+
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[dict]]]:
     for batch in batches:
         for i in range(len(batch)):
@@ -90,13 +101,13 @@ def _grouped(values: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, n
     return order, found, np.append(starts, len(order))
 
 
-def _key_sender(windows: Windows, groups: int, text: str) -> Callable:
+def _key_sender(windows: Windows, buckets: int, text: str) -> Callable:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 rows = unpack(batch.column("rows")[i].as_buffer())
                 keys = np.unique(segments(*windows.symbols(rows.column(text)), windows.length, windows.gram_power)[2])
-                order, found, starts = _grouped(keys, groups)
+                order, found, starts = _grouped(keys, buckets)
                 low = (keys[order] & np.uint64(0xFFFFFFFF)).astype("<u4")
                 blobs = [low[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
                 yield _rows_of(batch, i, {"bucket": pa.array(found, pa.int32())}, {"keys": pa.array(blobs, pa.binary())})
@@ -124,7 +135,7 @@ def _shared_keys(table: pa.Table) -> pa.Table:
     return table.drop_columns(["keys"]).append_column("shared", pa.array(bits, pa.binary()))
 
 
-def _segment_sender(windows: Windows, groups: int, key: str, text: str) -> Callable:
+def _segment_sender(windows: Windows, buckets: int, groups: int, key: str, text: str) -> Callable:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
@@ -133,7 +144,7 @@ def _segment_sender(windows: Windows, groups: int, key: str, text: str) -> Calla
                 starts, counts, values, again = segments(
                     symbols, ends, windows.length, windows.gram_power, windows.within)
                 keys, which, times = np.unique(values, return_inverse=True, return_counts=True)
-                wanted = _answered(keys, batch.column("answers")[i].as_py() or [], groups) | (times > 1)
+                wanted = _answered(keys, batch.column("answers")[i].as_py() or [], buckets) | (times > 1)
                 chosen = np.flatnonzero(wanted[which] | again)
                 if not len(chosen):
                     continue
@@ -147,10 +158,10 @@ def _segment_sender(windows: Windows, groups: int, key: str, text: str) -> Calla
     return send
 
 
-def _answered(keys: np.ndarray, answers: list[dict], groups: int) -> np.ndarray:
+def _answered(keys: np.ndarray, answers: list[dict], buckets: int) -> np.ndarray:
     """Whether each key of a block, in ascending order, is shared."""
     wanted = np.zeros(len(keys), bool)
-    order, found, starts = _grouped(keys, groups)
+    order, found, starts = _grouped(keys, buckets)
     by_bucket = {answer["bucket"]: np.frombuffer(answer["shared"], np.uint8) for answer in answers}
     for bucket, a, b in zip(found.tolist(), starts[:-1], starts[1:], strict=True):
         wanted[order[a:b]] = np.unpackbits(by_bucket[bucket], count=b - a)
@@ -180,17 +191,26 @@ def _distinct(texts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _by_shard(batch: pa.RecordBatch, i: int, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
               values: np.ndarray, places: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
     order, found, bounds = _grouped(values, groups)
+    starts, sizes, values, places = starts[order], sizes[order], values[order], places[order]
     columns: dict[str, list[bytes]] = {"texts": [], "heads": [], "places": []}
-    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-        chosen = order[a:b]
-        rows = _matrix(symbols, starts[chosen], sizes[chosen])
-        first, which = _distinct(rows, sizes[chosen])
-        heads, own = np.zeros(len(first), HEAD), places[chosen]
-        heads["size"], heads["key"] = sizes[chosen][first], values[chosen][first] & np.uint64(0x7FFFFFFF)
-        own["text"] = which
-        columns["texts"].append(zstandard.compress(rows[first][np.arange(rows.shape[1]) < heads["size"][:, None]].tobytes(), 1))
-        columns["heads"].append(_packed(heads))
-        columns["places"].append(_packed(own))
+    for shards in np.split(np.arange(len(found)), np.flatnonzero(np.diff(bounds[:-1] // COMPARED)) + 1):
+        at = bounds[shards[0] : shards[-1] + 2]
+        own = slice(at[0], at[-1])
+        at = at - at[0]
+        rows = _matrix(symbols, starts[own], sizes[own])
+        first, which = _distinct(rows, sizes[own])
+        rank = np.argsort(first)  # texts in the order of their shards; equal ones are in the same
+        first, which = first[rank], np.argsort(rank)[which]
+        heads, placed = np.zeros(len(first), HEAD), places[own]
+        heads["size"], heads["key"] = sizes[own][first], values[own][first] & np.uint64(0x7FFFFFFF)
+        texts = np.searchsorted(first, at)  # before each shard
+        placed["text"] = which - np.repeat(texts[:-1], np.diff(at))
+        flat = rows[first][np.arange(rows.shape[1]) < heads["size"][:, None]]
+        ends = np.append(0, np.cumsum(heads["size"], dtype=np.int64))[texts]
+        for n in range(len(shards)):
+            columns["texts"].append(zstandard.compress(flat[ends[n] : ends[n + 1]].tobytes(), 1))
+            columns["heads"].append(_packed(heads[texts[n] : texts[n + 1]]))
+            columns["places"].append(_packed(placed[at[n] : at[n + 1]]))
     yield _rows_of(batch, i, {"shard": pa.array(found, pa.int32())},
                    {name: pa.array(values, pa.binary()) for name, values in columns.items()})
 

@@ -3,9 +3,10 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
-from chartmart.llm import column_bwt, fm_index, simhash, substring_dedup, suffix_dedup
+from chartmart.llm import column_bwt, fm_index, repeats, simhash, substring_dedup, suffix_dedup
 
 SCHEMA = "doc_id bigint, text string, part int, answers string"
 
@@ -42,6 +43,32 @@ def test_indexes_find_the_earliest_window():
             assert all(found[i, k] == least[window] for i, k, window in windows)
 
 
+def test_more_shards_are_no_more_comparisons(monkeypatch):
+    rng, calls, distinct = np.random.default_rng(1), [], repeats._distinct
+    monkeypatch.setattr(repeats, "_distinct", lambda *given: calls.append(1) or distinct(*given))
+    symbols, block = rng.integers(97, 100, 5000).astype(np.uint8), pa.RecordBatch.from_pydict({"part": [0], "block": [0]})
+    starts, sizes = rng.integers(0, 4900, 3000), rng.integers(3, 9, 3000)
+    texts = [symbols[a : a + n].tobytes() for a, n in zip(starts, sizes)]
+    keys = np.array([xxhash.xxh64_intdigest(text) for text in texts], np.uint64)
+    places = np.zeros(3000, repeats.PLACE)
+    places["row"] = np.arange(3000)
+    for groups in (1, 400):
+        calls.clear()
+        (sent,) = repeats._by_shard(block, 0, symbols, starts, sizes, keys, places, groups)
+        assert len(calls) == 1
+        found = {}
+        for shard in sent.to_pylist():
+            heads = np.frombuffer(repeats._unpacked(shard["heads"], repeats.HEAD), repeats.HEAD)
+            data, ends = repeats.zstandard.decompress(shard["texts"]), np.cumsum(heads["size"])
+            own = [data[end - size : end] for end, size in zip(ends, heads["size"])]
+            assert len(set(own)) == len(own)
+            for place in np.frombuffer(repeats._unpacked(shard["places"], repeats.PLACE), repeats.PLACE):
+                assert (int(keys[place["row"]]) >> 32) % groups == shard["shard"]
+                found[int(place["row"])] = own[place["text"]]
+        assert [found[row] for row in range(3000)] == texts
+    assert [repeats.key_buckets(blocks) for blocks in (0, 443, 5000, 50_000)] == [1, 56, 79, 782]
+
+
 def test_shared_bytes(spark, scratch):
     rows, seen, want = made_up_documents(), {}, []
     texts = [(order(row[0]), (row[1] or "").encode()) for row in rows]
