@@ -9,6 +9,7 @@ import functools
 import json
 import os
 import re
+import unicodedata
 from array import array
 
 import numpy as np
@@ -23,6 +24,9 @@ SPACE = "\t-\r \x85\xa0  -     　"
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WORDS = re.compile(f"[^{SPACE}]+")
 SPACED = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+#: Anything but Latin letters, usual punctuation and white space. The rest has no other normal form, and Python sees it as
+#: vocabularies do.
+UNCOMMON = re.compile("[^\x01-\x1b -\u017f\u2010-\u2027\u20ac]")
 #: Chunks that one Python worker remembers before it starts anew, with those at hand that it had before.
 REMEMBERED = 200_000
 #: What byte-level vocabularies merge on its own.
@@ -139,32 +143,56 @@ class Encoder:
 class RankedEncoder(Encoder):
     """Encodes as :class:`Encoder` does, but merges words by ``tiktoken``, which is faster.
 
-    For vocabularies with an end-of-word suffix whose ids follow the ranks of their merges. A byte that no text has
-    stands for the suffix; it joins the last byte first, as those pairs have the lowest ranks.
+    For vocabularies with an end-of-word suffix whose ids follow the ranks of their merges. A byte that the words don't
+    have stands for the suffix; it joins the last byte first, as those pairs have the lowest ranks. Texts of common
+    characters, which have no zero byte, are encoded whole and remembered nowhere; others go chunk by chunk.
     """
 
-    END = b"\xff"
+    END, NO_BYTE = "\0", b"\xff"
 
     def __init__(self, vocabulary: str):
         super().__init__(vocabulary)
         spec = json.loads(vocabulary)
         back, suffix = byte_characters(), spec["model"]["end_of_word_suffix"]
-        ranks = {}
-        for token, i in spec["model"]["vocab"].items():
-            if token not in self.special:
-                last = token.endswith(suffix)
-                ranks[bytes(back[c] for c in token.removesuffix(suffix)) + (self.END if last else b"")] = i
-        self.ranked = tiktoken.Encoding("words", pat_str=BYTE_LEVEL, special_tokens={}, mergeable_ranks=ranks)
+        tokens = [(bytes(back[c] for c in token.removesuffix(suffix)), token.endswith(suffix), i)
+                  for token, i in spec["model"]["vocab"].items() if token not in self.special]
+
+        def merging(pattern: str, end: bytes) -> tiktoken.Encoding:
+            ranks = {token + (end if last else b""): i for token, last, i in tokens if end not in token}
+            return tiktoken.Encoding("words", pat_str=pattern, special_tokens={}, mergeable_ranks=ranks)
+
+        self.ranked = merging(BYTE_LEVEL, self.NO_BYTE)
+        self.whole = merging(f"[^{self.END}]+{self.END}", self.END.encode())
+        self.common_words = re.compile(_common_pattern(_split_pattern(spec)))
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        merge, end = self.ranked._encode_single_piece, self.END
+        merge, end = self.ranked._encode_single_piece, self.NO_BYTE
         return [array("I", merge(word + end)).tobytes() for word in words]
 
+    def encode_whole(self, text: str) -> bytes:
+        """The ids of a text of common characters."""
+        words = self.common_words.findall(text.lower())
+        words.append("")
+        return array("I", self.whole.encode_ordinary(self.END.join(words))).tobytes()
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        odd = [i for i, text in enumerate(texts) if text and (UNCOMMON.search(text) or "<|" in text)]
+        others = dict(zip(odd, super().__call__([texts[i] for i in odd]), strict=True)) if odd else {}
+        return [others[i] if i in others else self.encode_whole(text or "") for i, text in enumerate(texts)]
+
 
 def _pair(merge: str | list[str]) -> list[str]:
     return merge if isinstance(merge, list) else merge.split(" ")
 
 
+def _common_pattern(pattern: str) -> str:
+    """A split pattern for common characters only, with its letters and numbers spelt out, as ``re`` has no such classes."""
+    common = [chr(c) for c in range(0x2028) if not UNCOMMON.match(chr(c))]
+    for kind in "LN":
+        pattern = pattern.replace(f"\\p{{{kind}}}", "".join(c for c in common if unicodedata.category(c)[0] == kind))
+    return pattern
+
+
 def _split_pattern(spec: dict) -> str:
     """The pattern of what is merged on its own: the file's, or that which byte-level vocabularies imply."""
     steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from chartmart.llm import packing, records, tokens
 from chartmart.llm.segment_tree import Merges, merge_words
-from chartmart.llm.vocabulary import load_vocabulary
+from chartmart.llm.vocabulary import load_vocabulary, ranked_encoder
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,18 @@ def test_very_long_word():
         "word_bpe_49k.json", text)
 
 
+def test_texts_of_common_characters_are_encoded_whole():
+    rng = np.random.default_rng(3)
+    common = [chr(c) for c in [*range(1, 0x1C), *range(0x20, 0x180), *range(0x2010, 0x2028), 0x20AC]]
+    texts = ["".join(rng.permutation(common)) for _ in range(40)]  # made up, as are the others
+    texts += ["It's WE'LL 'sé I’ll 12³ x2—y\x85\xa0…", "".join(rng.choice(list("abcdefgé"), 200_000)), "", " \n"]
+    encode = ranked_encoder(load_vocabulary("word_bpe_49k.json"))
+    encode.known.clear()
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoded("word_bpe_49k.json", text)
+    assert not encode.known  # no chunk of them had to be kept
+
+
 def test_records_read_back_in_order(spark, rows, scratch):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, file string")
     index = records.write_records(docs, load_vocabulary("word_bpe_49k.json"), 2, scratch + "/work")
