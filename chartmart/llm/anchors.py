@@ -22,11 +22,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
-def gram_hashes(symbols: np.ndarray, power: int) -> np.ndarray:
-    """Hashes of all grams of ``2 ** power`` symbols."""
+def gram_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all grams of ``size`` symbols."""
+    power = size.bit_length() - 1
     for level in range(power):
         step = 1 << level
         symbols = symbols[:-step] * FACTORS[level + 1] + symbols[step:]
+    if rest := size - (1 << power):  # two that overlap
+        symbols = symbols[:-rest] * FACTORS[power + 1] + symbols[rest:]
     return mixed(symbols)
 
 
@@ -39,7 +42,7 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def segments(symbols: np.ndarray, ends: np.ndarray, length: int, power: int, inside: bool = False) -> tuple[np.ndarray, ...]:
+def segments(symbols: np.ndarray, ends: np.ndarray, length: int, gram: int, inside: bool = False) -> tuple[np.ndarray, ...]:
     """The first window, the number of windows and the key of each segment; with ``inside``, whether it may repeat itself.
 
     ``symbols`` holds bytes, or 64-bit hashes of other symbols, of several sequences, which end at ``ends``. No
@@ -51,12 +54,12 @@ def segments(symbols: np.ndarray, ends: np.ndarray, length: int, power: int, ins
     np.add.at(cut, np.maximum(ends - length + 1, starts), 1)
     np.add.at(cut, ends, -1)
     whole = np.cumsum(cut[:-1]) == 0  # a window starts here
-    width = length - (1 << power) + 1
+    width = length - gram + 1
     found: list[tuple[np.ndarray, ...]] = []
     for at in range(0, len(symbols) - length + 1, STEP):
         part = symbols[at : at + STEP + length - 1]
         part = BYTES[part] if part.dtype == np.uint8 else part
-        grams = gram_hashes(part, power)
+        grams = gram_hashes(part, gram)
         keys = sliding_least(grams, width)
         starting = whole[at : at + len(keys)]
         first = np.ones(len(keys), bool)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chartmart.llm.anchors import FACTORS, segments
 from chartmart.llm.blocks import BLOCK, unpack, with_answers, write_blocks
-from chartmart.llm.common import LAST_ID, stored
+from chartmart.llm.common import LAST_ID, shuffles_removed, stored
 
 #: Blocks whose keys or segments meet in one group, on average.
 BLOCKS_A_GROUP = 8
@@ -42,12 +42,14 @@ RUN = np.dtype([("row", "<i4"), ("start", "<i4"), ("count", "<i4")])
 class Windows:
     """What is compared: windows of ``length`` symbols of the type ``symbol``.
 
+    Only windows that have a gram of ``gram`` symbols in common are compared. Longer grams leave fewer segments that
+    share a phrase but no window, and make segments shorter and more.
     ``symbols`` turns a batch's texts into an array and the ends of the texts in it. ``earliest`` is an index over
     many segments. With ``within``, a window also repeats an earlier one of its own document.
     """
 
     length: int
-    gram_power: int
+    gram: int
     within: bool
     symbol: str
     symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -73,13 +75,15 @@ def cut_repeats(docs: DataFrame, windows: Windows, cut: Callable[[pa.RecordBatch
     asked = with_answers(blocks, shared).mapInArrow(
         _segment_sender(windows, buckets, groups, key, text), "shard int, part int, block int, texts binary, heads binary, places binary")
     repeated = asked.groupBy("shard").applyInArrow(_index_runner(windows), "part int, block int, runs binary")
+    with shuffles_removed(docs.sparkSession):  # they hold all blocks and segments, and the cut shuffles the blocks again
+        repeated = stored(repeated, folder, "repeats")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, answers in _each_block(batches):
             runs = np.concatenate([np.zeros(0, RUN), *(np.frombuffer(a["runs"], RUN) for a in answers)])
             yield cut(rows, runs)
 
-    return with_answers(blocks, stored(repeated, folder, "repeats")).mapInArrow(finish, schema)
+    return with_answers(blocks, repeated).mapInArrow(finish, schema)
 
 
 def key_buckets(blocks: int) -> int:
@@ -106,7 +110,7 @@ def _key_sender(windows: Windows, buckets: int, text: str) -> Callable:
         for batch in batches:
             for i in range(len(batch)):
                 rows = unpack(batch.column("rows")[i].as_buffer())
-                keys = np.unique(segments(*windows.symbols(rows.column(text)), windows.length, windows.gram_power)[2])
+                keys = np.unique(segments(*windows.symbols(rows.column(text)), windows.length, windows.gram)[2])
                 order, found, starts = _grouped(keys, buckets)
                 low = (keys[order] & np.uint64(0xFFFFFFFF)).astype("<u4")
                 blobs = [low[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
@@ -142,7 +146,7 @@ def _segment_sender(windows: Windows, buckets: int, groups: int, key: str, text:
                 rows = unpack(batch.column("rows")[i].as_buffer())
                 symbols, ends = windows.symbols(rows.column(text))
                 starts, counts, values, again = segments(
-                    symbols, ends, windows.length, windows.gram_power, windows.within)
+                    symbols, ends, windows.length, windows.gram, windows.within)
                 keys, which, times = np.unique(values, return_inverse=True, return_counts=True)
                 wanted = _answered(keys, batch.column("answers")[i].as_py() or [], buckets) | (times > 1)
                 chosen = np.flatnonzero(wanted[which] | again)

@@ -43,6 +43,6 @@ def remove_repeated_words(docs: DataFrame, folder: str, length: int = 20, key: s
         return pa.RecordBatch.from_arrays([*columns, pa.array(ends - starts), pa.array(removed)],
                                           names=[*rows.schema.names, "n_words", "n_removed"])
 
-    windows = Windows(length, max(1, length // 5).bit_length() - 1, True, "<u8", _words, fm_index.earliest)
+    windows = Windows(length, max(1, length // 5), True, "<u8", _words, fm_index.earliest)
     schema = docs.withColumns({"n_words": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint")}).schema
     return cut_repeats(docs, windows, cut, schema, folder, key, text)

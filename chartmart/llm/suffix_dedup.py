@@ -42,6 +42,6 @@ def remove_shared_bytes(docs: DataFrame, folder: str, length: int = 50, key: str
              pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(rows) + 1)), pa.int32()), spans), kept],
             names=[key, "n_bytes", "n_removed", "spans", "kept"])
 
-    windows = Windows(length, max(1, length // 3).bit_length() - 1, False, "u1", text_bytes, column_bwt.earliest)
+    windows = Windows(length, max(1, length // 2), False, "u1", text_bytes, column_bwt.earliest)
     return cut_repeats(docs.select(key, text), windows, cut, f"`{key}` {docs.schema[key].dataType.simpleString()}, {SPANS}",
                        folder, key, text)

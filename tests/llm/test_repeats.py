@@ -1,6 +1,7 @@
 """Removal of repeated passages and near-copy groups, against plain versions on small made-up documents."""
 
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,26 @@ def test_shared_bytes(spark, scratch):
     assert sorted((order(r.doc_id), r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for r in done) == sorted(want)
 
 
+def test_common_phrases_are_no_shared_windows(spark, scratch):
+    letters = np.random.default_rng(4).integers(97, 123, (60, 200)).astype(np.uint8)
+    rows = [(i, row[:100].tobytes().decode() + " in the United States" + row[100:].tobytes().decode(), 1, "") for i, row in enumerate(letters)]
+    suffix_dedup.remove_shared_bytes(spark.createDataFrame(rows, SCHEMA), scratch + "/work")
+    assert spark.read.parquet(scratch + "/work/repeats").count() == 0  # no segment went to an index
+
+
+def test_shuffle_files_go_before_the_cut(spark, scratch):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"shuffle_(\d+)_\d+_\d+\.data", files.getAllFiles().mkString(" ")))
+    docs = spark.createDataFrame(made_up_documents(), SCHEMA)
+    before, setting = shuffles(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    suffix_dedup.remove_shared_bytes(docs, scratch + "/work")
+    until = time.monotonic() + 20
+    while len(shuffles() - before) > 1 and time.monotonic() < until:  # one counted the blocks
+        time.sleep(0.1)
+    assert len(shuffles() - before) <= 1
+    assert spark.conf.get(setting) == "false"
+
+
 def test_repeated_words(spark, scratch):
     rows, seen, want = made_up_documents(), {}, []
     texts = [(order(row[0]), row[1], re.findall(r"[^\x20\x09-\x0D]+", row[1] or "")) for row in rows]
